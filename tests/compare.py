@@ -19,12 +19,12 @@ def duckdb_rows(sql: str, root: str) -> tuple[list[str], list[tuple]]:
 
 
 def _norm(v):
+    if hasattr(v, "asDict"):
+        return _norm(v.asDict(recursive=False))
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x)) for k, x in v.items()))
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
-    if hasattr(v, "asDict"):
-        return _norm(tuple(v))
     return v
 
 
