@@ -144,11 +144,26 @@ def rating_by_month(spark: SparkSession, root: str) -> DataFrame:
     return run_report(spark, "rating_by_month", films=film_dates(m.films), title=m.title)
 
 
+def genre_ratings(title: DataFrame) -> DataFrame:
+    """Mean rating and total votes per genre token, in one pass over the titles.
+
+    This is the published genre report without its two joins, which are
+    identities here: the genre key is the SHA-1 of the token, so the dimension
+    maps a bridge row back to its own token, and the bridge is exploded from the
+    title rows themselves (tconst is unique), so joining it back to the title
+    re-attaches that title's own rating.  What remains is an explode and a
+    partial aggregation, with one shuffle of at most one row per genre and
+    partition after the title merge.
+    """
+    tokens = title.select(F.explode(F.split("genres", ",", -1)).alias("genre"), "averageRating", "numVotes")
+    agg = tokens.groupBy("genre").agg(F.avg("averageRating").alias("averageRating"),
+                                      F.sum("numVotes").alias("numVotes"))
+    return agg.orderBy(F.desc_nulls_last("averageRating"), "genre")
+
+
 def rating_by_genre(spark: SparkSession, root: str) -> DataFrame:
-    """Flagship: mean rating and total votes per genre through dimension and bridge."""
-    title = MovieSources(spark, root).title
-    return run_report(spark, "rating_by_genre", genre=genre_dimension(title),
-                      bridge=genre_bridge(title), title=title)
+    """Flagship: mean rating and total votes per genre (the genre dimension/bridge report)."""
+    return genre_ratings(MovieSources(spark, root).title)
 
 
 VIEW_COUNT_SCHEMA = StructType([StructField("view_name", StringType()), StructField("row_count", LongType())])

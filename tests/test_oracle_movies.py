@@ -6,7 +6,7 @@ import pytest
 
 from martkit.plans import audits, movie_exports, movie_mart, movie_reports
 from martkit.plans.sql import load
-from tests.compare import assert_same
+from tests.compare import assert_same, same_rows
 from tests.conftest import data_dir
 
 JOBS = {
@@ -60,3 +60,14 @@ JOBS = {
 def test_matches_duckdb(spark, name, folder):
     root = data_dir(folder)
     assert_same(JOBS[name](spark, root), load(name), root)
+
+
+def test_one_pass_genre_report_equals_joined_report(spark):
+    """The flagship's one-pass plan returns exactly the dimension-and-bridge report."""
+    m = movie_mart.MovieSources(spark, data_dir("sf0.01"))
+    title = m.title
+    joined = movie_reports.run_report(spark, "rating_by_genre", genre=movie_exports.genre_dimension(title),
+                                      bridge=movie_exports.genre_bridge(title), title=title)
+    fast = movie_reports.genre_ratings(title)
+    ok, missing, extra = same_rows(fast.collect(), joined.collect())
+    assert ok, (missing, extra)
