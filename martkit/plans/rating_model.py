@@ -84,7 +84,7 @@ def rating_pipeline(seed: int = 7) -> Pipeline:
                                   standardization=True)
     grid = ParamGridBuilder().addGrid(regression.regParam, REG_PARAMS).build()
     tuned = TrainValidationSplit(
-        estimator=regression, estimatorParamMaps=grid, trainRatio=0.8, seed=seed,
+        estimator=regression, estimatorParamMaps=grid, trainRatio=0.8, seed=seed, parallelism=len(REG_PARAMS),
         evaluator=RegressionEvaluator(labelCol="averageRating", predictionCol="prediction", metricName="rmse"))
     return Pipeline(stages=[
         StringIndexer(inputCol="type", outputCol="type_idx", handleInvalid="keep"),
