@@ -64,7 +64,7 @@ def publish_snapshot(
     run_id = run_id or _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%d%H%M%S") + uuid.uuid4().hex[:8]
     locations = {}
     for name, df in tables.items():
-        path = f"{table_location(spark, namespace, name)}/snapshot={run_id}"
+        path = f"{output_root(spark)}/{namespace}.db/_snapshots/{name}/{run_id}"
         df.write.mode("errorifexists").parquet(path)
         locations[name] = path
     for name, path in locations.items():
