@@ -48,3 +48,28 @@ def export_path(spark: SparkSession, *parts: str) -> str:
 def stream_checkpoint(spark: SparkSession, name: str) -> str:
     """Checkpoint folder of one named streaming job."""
     return f"{checkpoint_root(spark)}/streams/{name}"
+
+
+#: Settings for large clusters.  Adaptive execution coalesces small shuffle
+#: partitions, converts joins to broadcasts when a side proves small at run
+#: time, and splits partitions that a hot key has made skewed (for inner, semi,
+#: anti and outer joins on the streamed side).  Shuffle partitions start high so
+#: no partition outgrows executor memory; AQE merges them down to the advisory size.
+CLUSTER_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.session.timeZone": "UTC",
+}
+
+
+def apply_cluster_settings(spark: SparkSession, overrides: dict[str, str] | None = None) -> None:
+    """Apply ``CLUSTER_SETTINGS`` (and any overrides) to a session."""
+    for key, value in {**CLUSTER_SETTINGS, **(overrides or {})}.items():
+        spark.conf.set(key, value)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from martkit.functions import MISSING
 from martkit.operators.joins import keep_referenced, sized_broadcast
 from martkit.plans.movie_exports import actor_names, actress_names, film_dates, genre_bridge, genre_dimension
 from martkit.plans.movie_mart import MART, MovieSources
@@ -408,3 +409,37 @@ def count_distinct_name_pairs(spark: SparkSession, root: str) -> DataFrame:
     return names.agg(F.count(F.lit(1)).alias("rows"),
                      F.count_distinct(F.struct("firstName", "lastName")).alias("distinct_pairs"))
 
+
+
+def rating_by_decade(spark: SparkSession, root: str) -> DataFrame:
+    """Titles, rated titles, mean rating and total votes per start decade.
+
+    Titles whose start year is unknown (stored as 0) form one row with a NULL decade.
+    """
+    title = MovieSources(spark, root).title
+    decade = F.when(F.col("startYear") > 0, (F.floor(F.col("startYear") / 10) * 10).cast("bigint"))
+    return (title.groupBy(decade.alias("decade"))
+            .agg(F.count(F.lit(1)).alias("titles"), F.count("averageRating").alias("rated"),
+                 F.avg("averageRating").alias("averageRating"), F.sum("numVotes").alias("numVotes"))
+            .orderBy(F.asc_nulls_first("decade")))
+
+
+def director_credits(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+    """Directors with the most directed titles, from the packed crew lists.
+
+    Each title's director list is exploded (distinct ids per title) and counted
+    per person with a partial aggregation, so a person on a large share of all
+    titles ships one row per partition.  Names are attached after aggregating,
+    to one row per director.
+    """
+    m = MovieSources(spark, root)
+    title = m.title.where(F.col("directors") != F.lit(MISSING))
+    links = title.select(F.explode(F.array_distinct(F.split("directors", ",", -1))).alias("nconst"),
+                         "averageRating", "numVotes").where(F.col("nconst") != "")
+    per = links.groupBy("nconst").agg(F.count(F.lit(1)).alias("titles"), F.count("averageRating").alias("rated"),
+                                      F.avg("averageRating").alias("averageRating"))
+    top = per.orderBy(F.desc("titles"), "nconst").limit(k)
+    names = m.raw("name_basics").select("nconst", "primaryName")
+    return (top.join(names, "nconst", "left")
+            .select("nconst", "primaryName", "titles", "rated", "averageRating")
+            .orderBy(F.desc("titles"), "nconst"))

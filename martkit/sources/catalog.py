@@ -14,6 +14,7 @@ import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from martkit.config import export_path, output_root
 
@@ -46,6 +47,20 @@ def write_table(
     return int(obs.get["rows"]) if obs is not None else None
 
 
+def write_typed(df: DataFrame, ddl: str, namespace: str, table: str, mode: str = "overwrite") -> None:
+    """Write rows under a declared schema: columns selected by name and cast to the declared types.
+
+    ``mode='append'`` creates the table when it does not exist, else adds to it.
+    """
+    schema = StructType.fromDDL(ddl)
+    typed = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    spark = df.sparkSession
+    ensure_namespace(spark, namespace)
+    (typed.write.mode(mode).format("parquet").option("path", table_location(spark, namespace, table))
+     .saveAsTable(f"`{namespace}`.`{table}`"))
+    spark.catalog.refreshTable(f"`{namespace}`.`{table}`")
+
+
 def read_written(spark: SparkSession, namespace: str, table: str) -> DataFrame:
     return spark.table(f"`{namespace}`.`{table}`")
 

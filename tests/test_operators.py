@@ -120,3 +120,34 @@ def test_positional_csv_and_unquoted_tsv(spark, scratch):
     rows = read_declared_text(spark, tsv, "a STRING, b STRING").collect()
     assert [tuple(r) for r in rows] == [('"Open quote', "x"), ("next", "y")]
     assert clean_names(["Height_in_cm)", "a b"]) == ["Height_in_cm_", "a_b"]
+
+
+def test_map_rows_yields_zero_or_more_records(spark):
+    from martkit.operators.rowmap import map_rows
+
+    df = spark.createDataFrame([("a,b", 1), ("", 2), (None, 3)], "g STRING, n BIGINT")
+
+    def explode(row):
+        for token in (row["g"] or "").split(","):
+            if token:
+                yield {"token": token, "n": row["n"]}
+
+    got = sorted(tuple(r) for r in map_rows(df, explode, "token STRING, n BIGINT").collect())
+    assert got == [("a", 1), ("b", 1)]
+
+
+def test_typed_write_and_document_collection(spark):
+    from martkit.operators.documents import as_documents, set_documents
+    from martkit.sources.catalog import write_typed
+
+    write_typed(spark.createDataFrame([("1", "x")], "n STRING, s STRING"), "n BIGINT, s STRING", "t_ops", "typed")
+    write_typed(spark.createDataFrame([("2", "y")], "n STRING, s STRING"), "n BIGINT, s STRING", "t_ops", "typed",
+                mode="append")
+    typed = spark.table("t_ops.typed")
+    assert typed.schema.simpleString() == "struct<n:bigint,s:string>" and typed.count() == 2
+    docs = as_documents(spark.createDataFrame([("k1", 1), ("k2", 2)], "k STRING, v BIGINT"), "k")
+    updated = set_documents(docs, as_documents(spark.createDataFrame([("k1", 9)], "k STRING, v BIGINT"), "k"))
+    assert sorted((r["_id"], r["doc"]["v"]) for r in updated.collect()) == [("k1", 9), ("k2", 2)]
+    fresh = as_documents(spark.createDataFrame([(1,), (2,)], "v BIGINT"))
+    ids = [r["_id"] for r in fresh.collect()]
+    assert len(set(ids)) == 2 and all(len(i) == 36 for i in ids)

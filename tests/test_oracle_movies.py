@@ -52,6 +52,8 @@ JOBS = {
     "count_distinct_name_pairs": movie_reports.count_distinct_name_pairs,
     "derived_output_audit": audits.derived_output_audit,
     "publish_report_views": movie_reports.publish_report_views,
+    "rating_by_decade": movie_reports.rating_by_decade,
+    "director_credits": movie_reports.director_credits,
 }
 
 
