@@ -66,6 +66,11 @@ CLUSTER_SETTINGS = {
     "spark.sql.shuffle.partitions": "20000",
     "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
+    # Streaming state (pair counts, current documents) grows with the data: keep it in RocksDB
+    # on local disk, checkpointed incrementally, instead of on the executor heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

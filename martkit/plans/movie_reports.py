@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from martkit.config import checkpoint_root
 from martkit.functions import MISSING
 from martkit.operators.joins import keep_referenced, sized_broadcast
 from martkit.plans.movie_exports import actor_names, actress_names, film_dates, genre_bridge, genre_dimension
@@ -300,12 +301,14 @@ def french_alias_credits(spark: SparkSession, root: str) -> DataFrame:
 def above_type_average(spark: SparkSession, root: str) -> DataFrame:
     """Titles rated above their type's mean.
 
-    The per-type means are one row per type, so they are broadcast (after a size
-    check) instead of shuffling every title by its few, heavily shared types.
+    The per-type means are one row per type: they are computed once, checkpointed,
+    and broadcast after a size check, instead of shuffling every title by its
+    few, heavily shared types.
     """
+    checkpoint_root(spark)
     title = MovieSources(spark, root).title
     rated = title.where(F.col("averageRating").isNotNull() & F.col("titleType").isNotNull())
-    means = rated.groupBy("titleType").agg(F.avg("averageRating").alias("_type_mean"))
+    means = rated.groupBy("titleType").agg(F.avg("averageRating").alias("_type_mean")).checkpoint()
     joined = rated.join(sized_broadcast(means), "titleType")
     return (joined.where(F.col("averageRating") > F.col("_type_mean"))
             .select("tconst", "originalTitle", "titleType", "averageRating")

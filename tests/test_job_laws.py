@@ -68,3 +68,10 @@ def test_sample_keeps_its_references(spark):
     assert people.count() == 500 and credits.count() == 500
     assert credits.join(people, "nconst", "left_anti").count() == 0
     assert credits.groupBy("nconst", "tconst").count().where("count > 1").count() == 0
+
+
+def test_cluster_settings_include_a_valid_state_store(spark):
+    from martkit.config import CLUSTER_SETTINGS
+
+    provider = CLUSTER_SETTINGS["spark.sql.streaming.stateStore.providerClass"]
+    assert spark.sparkContext._jvm.java.lang.Class.forName(provider) is not None
