@@ -79,10 +79,16 @@ class Sources:
         self.spark = spark
         self.root = root
         self.declared = declared
+        self._frames: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
-        if self.declared and name in MOVIE_SOURCES:
-            return read_declared(self.spark, self.root, name)
-        if self.declared and name == "food_products":
-            return read_declared(self.spark, self.root, name, FOOD_PRODUCTS)
-        return read_table(self.spark, self.root, name)
+        """The table, listed and schema-checked once per ``Sources`` object."""
+        if name not in self._frames:
+            if self.declared and name in MOVIE_SOURCES:
+                df = read_declared(self.spark, self.root, name)
+            elif self.declared and name == "food_products":
+                df = read_declared(self.spark, self.root, name, FOOD_PRODUCTS)
+            else:
+                df = read_table(self.spark, self.root, name)
+            self._frames[name] = df
+        return self._frames[name]
