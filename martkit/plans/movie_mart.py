@@ -20,7 +20,7 @@ from martkit.config import checkpoint_root
 from martkit.functions import sentinel_to_long
 from martkit.operators.dedupe import keep_one_per_key
 from martkit.operators.joins import drop_referenced, flag_referenced
-from martkit.sources.catalog import read_written, write_table
+from martkit.sources.catalog import read_written, write_table, write_tables
 from martkit.sources.tables import MOVIE_SOURCES, Sources
 
 STAGING = "staging"
@@ -119,8 +119,8 @@ def stage_movie_sources(spark: SparkSession, root: str) -> DataFrame:
     """
     src = Sources(spark, root)
     frames = {name: src[name] for name in MOVIE_SOURCES}
-    counts = [(name, write_table(df, STAGING, name, count=True)) for name, df in frames.items()]
-    return spark.createDataFrame(counts, COUNT_SCHEMA)
+    counts = write_tables(frames, STAGING, count=True)
+    return spark.createDataFrame([(name, counts[name]) for name in frames], COUNT_SCHEMA)
 
 
 # --- orphan pruning ------------------------------------------------------------------------
@@ -238,11 +238,10 @@ def build_mart(spark: SparkSession, root: str) -> DataFrame:
     duplicate-key and orphan rechecks; any finding fails the job.
     """
     m = MovieSources(spark, root)
-    counts: dict[str, int] = {}
-    counts["title"] = write_table(m.title, MART, "title", count=True)
-    counts["name_basics"] = write_table(m.names, MART, "name_basics", count=True)
-    counts["bollywood"] = write_table(m.films, MART, "bollywood", count=True)
-    counts["bollywood_actors"] = write_table(m.raw("bollywood_actors"), MART, "bollywood_actors", count=True)
+    counts: dict[str, int] = write_tables({
+        "title": m.title, "name_basics": m.names, "bollywood": m.films,
+        "bollywood_actors": m.raw("bollywood_actors"),
+    }, MART, count=True)
     parents = {
         "title": read_written(spark, MART, "title").select("tconst"),
         "names": read_written(spark, MART, "name_basics").select("nconst"),

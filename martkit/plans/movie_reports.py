@@ -18,7 +18,7 @@ from martkit.functions import MISSING
 from martkit.operators.joins import keep_referenced, sized_broadcast
 from martkit.plans.movie_exports import actor_names, actress_names, film_dates, genre_bridge, genre_dimension
 from martkit.plans.movie_mart import MART, MovieSources
-from martkit.sources.catalog import create_view, read_written, write_table
+from martkit.sources.catalog import create_view, read_written, write_table, write_tables
 
 REPORTS = "reports"
 
@@ -180,11 +180,13 @@ def publish_report_views(spark: SparkSession, root: str) -> DataFrame:
     m = MovieSources(spark, root)
     write_table(m.title, MART, "title")
     title = read_written(spark, MART, "title")
-    write_table(keep_referenced(m.raw("title_akas"), "titleId", title, "tconst"), MART, "title_akas")
-    write_table(film_dates(m.films), MART, "films")
-    write_table(actress_names(m.raw("bollywood_actress"), m.raw("bollywood_films")), MART, "actresses")
-    write_table(genre_dimension(title), MART, "genre")
-    write_table(genre_bridge(title), MART, "genre_bridge")
+    write_tables({
+        "title_akas": keep_referenced(m.raw("title_akas"), "titleId", title, "tconst"),
+        "films": film_dates(m.films),
+        "actresses": actress_names(m.raw("bollywood_actress"), m.raw("bollywood_films")),
+        "genre": genre_dimension(title),
+        "genre_bridge": genre_bridge(title),
+    }, MART)
     counts = []
     for view in PUBLISHED:
         create_view(spark, REPORTS, view, view_sql(view))

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -61,6 +62,24 @@ def write_typed(df: DataFrame, ddl: str, namespace: str, table: str, mode: str =
     spark.catalog.refreshTable(f"`{namespace}`.`{table}`")
 
 
+#: Independent table writes submitted at once; each is its own Spark job.
+WRITE_PARALLELISM = 4
+
+
+def write_tables(frames: dict[str, DataFrame], namespace: str, *, count: bool = False,
+                 parallelism: int = WRITE_PARALLELISM) -> dict[str, int | None]:
+    """Replace several independent tables, submitting their jobs concurrently.
+
+    Small tables rarely fill a cluster alone, so overlapping their jobs keeps
+    executors busy; each write still replaces its table and counts while writing.
+    """
+    if frames:
+        ensure_namespace(next(iter(frames.values())).sparkSession, namespace)
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        futures = {name: pool.submit(write_table, df, namespace, name, count=count) for name, df in frames.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def read_written(spark: SparkSession, namespace: str, table: str) -> DataFrame:
     return spark.table(f"`{namespace}`.`{table}`")
 

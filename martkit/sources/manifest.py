@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from martkit.sources.catalog import ensure_namespace, write_table
+from martkit.sources.catalog import ensure_namespace, write_tables
 
 COUNT_SCHEMA = StructType([StructField("table_name", StringType()), StructField("row_count", LongType())])
 
@@ -22,7 +22,6 @@ def load_database(spark: SparkSession, manifest: Mapping[str, str], namespace: s
     """
     spark.sql(f"DROP DATABASE IF EXISTS `{namespace}` CASCADE")
     ensure_namespace(spark, namespace)
-    counts = []
-    for table, path in manifest.items():
-        counts.append((table, write_table(spark.read.format(fmt).load(path), namespace, table, count=True)))
-    return spark.createDataFrame(counts, COUNT_SCHEMA)
+    frames = {table: spark.read.format(fmt).load(path) for table, path in manifest.items()}
+    counts = write_tables(frames, namespace, count=True)
+    return spark.createDataFrame([(t, counts[t]) for t in manifest], COUNT_SCHEMA)
