@@ -9,8 +9,9 @@ and removes rows whose references have no parent.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -156,10 +157,10 @@ def prune_orphans(children: dict[str, DataFrame], parents: dict[str, DataFrame])
     A child's references become boolean flags from left joins against distinct
     parent keys; the rows removed by each step are counted by an observation on
     the write, so the report costs no extra pass.  NULL references are removed.
+    Children are independent, so their jobs run concurrently.
     """
-    report: list[tuple[str, int, int]] = []
-    tables: dict[str, DataFrame] = {}
-    for child_name, child in children.items():
+    def prune(child_name: str) -> tuple[list[tuple[str, int, int]], DataFrame]:
+        child = children[child_name]
         steps = [s for s in PRUNE_STEPS if s[1] == child_name]
         flagged = child
         flags = []
@@ -181,22 +182,26 @@ def prune_orphans(children: dict[str, DataFrame], parents: dict[str, DataFrame])
         pruned = flagged.observe(obs, *metrics).where(keep).select(*child.columns)
         write_table(pruned, MART, child_name)
         got = obs.get
-        for i, (step, *_rest) in enumerate(steps):
-            report.append((step, int(got[f"removed{i}"]), int(got[f"remaining{i}"])))
-        tables[child_name] = read_written(pruned.sparkSession, MART, child_name)
+        rows = [(step, int(got[f"removed{i}"]), int(got[f"remaining{i}"])) for i, (step, *_r) in enumerate(steps)]
+        return rows, read_written(child.sparkSession, MART, child_name)
+
+    with ThreadPoolExecutor(max_workers=len(children) or 1) as pool:
+        results = dict(zip(children, pool.map(prune, children)))
     order = [s[0] for s in PRUNE_STEPS]
-    report.sort(key=lambda r: order.index(r[0]))
-    return PruneResult(tables, report)
+    report = sorted((row for rows, _ in results.values() for row in rows), key=lambda r: order.index(r[0]))
+    return PruneResult({name: df for name, (_, df) in results.items()}, report)
 
 
 def assert_no_orphans(tables: dict[str, DataFrame], parents: dict[str, DataFrame]) -> None:
-    """Recheck every pruned reference; raise if any orphan remains."""
-    for step, child, column, parent in PRUNE_STEPS:
-        if child not in tables:
-            continue
-        left = drop_referenced(tables[child], column, parents[parent], _PARENT_KEY[parent])
-        if left.limit(1).count():
-            raise AssertionError(f"orphans remain after pruning: {step}")
+    """Recheck every pruned reference in one job; raise if any orphan remains."""
+    checks = [
+        drop_referenced(tables[child], column, parents[parent], _PARENT_KEY[parent])
+        .agg(F.count(F.lit(1)).alias("n")).select(F.lit(step).alias("step"), "n")
+        for step, child, column, parent in PRUNE_STEPS if child in tables
+    ]
+    left = [r["step"] for r in reduce(DataFrame.unionByName, checks).where("n > 0").collect()]
+    if left:
+        raise AssertionError(f"orphans remain after pruning: {left}")
 
 
 def _parent_frames(spark: SparkSession, title: DataFrame, names: DataFrame, films: DataFrame) -> dict[str, DataFrame]:
@@ -259,15 +264,17 @@ def build_mart(spark: SparkSession, root: str) -> DataFrame:
     for name in children:
         counts[name] = remaining[last_step[name]]
     assert_no_orphans(result.tables, parents)
-    _assert_unique(read_written(spark, MART, "title"), ["tconst"])
-    _assert_unique(read_written(spark, MART, "principals"), ["nconst", "tconst"])
-    _assert_unique(read_written(spark, MART, "bollywood"), ["Title", "Director"])
+    _assert_unique(spark, {"title": ["tconst"], "principals": ["nconst", "tconst"], "bollywood": ["Title", "Director"]})
     return spark.createDataFrame([(t, counts[t]) for t in MART_TABLES], COUNT_SCHEMA)
 
 
-def _assert_unique(df: DataFrame, keys: list[str]) -> None:
-    if df.groupBy(*keys).count().where("count > 1").limit(1).count():
-        raise AssertionError(f"repeated key {keys} after deduplication")
+def _assert_unique(spark: SparkSession, keys: dict[str, list[str]]) -> None:
+    """Duplicate-key check of several written mart tables in one job."""
+    checks = [read_written(spark, MART, t).groupBy(*k).count().where("count > 1")
+              .agg(F.count(F.lit(1)).alias("n")).select(F.lit(t).alias("table"), "n") for t, k in keys.items()]
+    repeated = [r["table"] for r in reduce(DataFrame.unionByName, checks).where("n > 0").collect()]
+    if repeated:
+        raise AssertionError(f"repeated keys after deduplication in {repeated}")
 
 
 # --- single-table jobs ---------------------------------------------------------------------
