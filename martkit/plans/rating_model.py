@@ -76,12 +76,12 @@ def feature_frame(title: DataFrame, principals: DataFrame) -> DataFrame:
 
 
 #: Regularisation strengths tried on the validation split.
-REG_PARAMS = [0.001, 0.01, 0.1, 1.0]
+REG_PARAMS = [0.01, 0.1, 1.0, 10.0]
 
 
 def rating_pipeline(seed: int = 7) -> Pipeline:
-    regression = LinearRegression(featuresCol="features", labelCol="averageRating", elasticNetParam=0.5,
-                                  standardization=True)
+    regression = LinearRegression(featuresCol="features", labelCol="averageRating", elasticNetParam=0.0,
+                                  standardization=True, solver="normal")
     grid = ParamGridBuilder().addGrid(regression.regParam, REG_PARAMS).build()
     tuned = TrainValidationSplit(
         estimator=regression, estimatorParamMaps=grid, trainRatio=0.8, seed=seed, parallelism=len(REG_PARAMS),

@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -96,11 +97,9 @@ def publish_snapshot(
     """
     ensure_namespace(spark, namespace)
     run_id = run_id or _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%d%H%M%S") + uuid.uuid4().hex[:8]
-    locations = {}
-    for name, df in tables.items():
-        path = f"{output_root(spark)}/{namespace}.db/_snapshots/{name}/{run_id}"
-        df.write.mode("errorifexists").parquet(path)
-        locations[name] = path
+    locations = {name: f"{output_root(spark)}/{namespace}.db/_snapshots/{name}/{run_id}" for name in tables}
+    with ThreadPoolExecutor(max_workers=WRITE_PARALLELISM) as pool:
+        list(pool.map(lambda n: tables[n].write.mode("errorifexists").parquet(locations[n]), tables))
     for name, path in locations.items():
         point_table(spark, namespace, name, path)
     return locations
@@ -120,6 +119,15 @@ def create_view(spark: SparkSession, namespace: str, view: str, select_sql: str)
     spark.sql(f"CREATE OR REPLACE VIEW `{namespace}`.`{view}` AS {select_sql}")
 
 
+def count_rows(frames: dict[str, DataFrame]) -> dict[str, int]:
+    """Row counts of several frames in one job (one aggregate branch per frame)."""
+    if not frames:
+        return {}
+    parts = [df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("name"), "n")
+             for name, df in frames.items()]
+    return {r["name"]: int(r["n"]) for r in reduce(DataFrame.unionByName, parts).collect()}
+
+
 def write_json_lines(df: DataFrame, path: str) -> None:
     """Write one JSON document per row (shards under ``path``), replacing earlier output."""
     df.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
