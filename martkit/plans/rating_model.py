@@ -20,6 +20,7 @@ from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martkit.config import checkpoint_root
 from martkit.functions import list_tokens
 from martkit.plans.movie_mart import MART, MovieSources
 from martkit.sources.catalog import read_written, write_table
@@ -116,9 +117,15 @@ def train(features: DataFrame, seed: int = 7, holdout: float = 0.2) -> RatingMod
 
 
 def rating_predictor(spark: SparkSession, root: str) -> DataFrame:
-    """Train on rated titles and score every unrated title; the scores are written to the mart."""
+    """Train on rated titles and score every unrated title; the scores are written to the mart.
+
+    The feature frame joins titles, credits and per-person aggregates; fitting
+    runs many jobs over it, so it is checkpointed once (cutting the lineage)
+    and every fit and evaluation scans the checkpoint instead of re-joining.
+    """
+    checkpoint_root(spark)
     m = MovieSources(spark, root)
-    features = feature_frame(m.title, m.raw("title_principals"))
+    features = feature_frame(m.title, m.raw("title_principals")).checkpoint()
     fitted = train(features)
     unrated = features.where(F.col("averageRating").isNull())
     scored = fitted.model.transform(unrated).select(
