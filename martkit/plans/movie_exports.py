@@ -25,7 +25,7 @@ from martkit.operators.joins import keep_referenced, sized_broadcast
 from martkit.plans.movie_mart import MART, MovieSources
 from martkit.sources.catalog import (
     read_written,
-    run_folder,
+    new_run_folder,
     write_json_lines,
     write_table,
     write_table_and_json,
@@ -142,10 +142,10 @@ def genre_uuid_dimension(spark: SparkSession, root: str) -> DataFrame:
 
 def genre_pairs_export(spark: SparkSession, root: str) -> DataFrame:
     """(genre, tconst) pairs to a table and, from that written table, to a time-named folder."""
-    started = run_folder()
+    folder = new_run_folder(spark, export_path(spark, "genre_pairs"))
     write_table(genre_pairs(MovieSources(spark, root).title), MART, "genre_pairs")
     written = read_written(spark, MART, "genre_pairs")
-    write_json_lines(written, export_path(spark, "genre_pairs", started))
+    write_json_lines(written, folder)
     return written
 
 

@@ -2,17 +2,19 @@
 
 A streaming aggregation in ``update`` mode emits, per micro-batch, the new
 absolute value of every key it touched.  Each batch is written to its own
-``batch_id=<n>`` partition of an update log; writing a partition replaces it,
-so a batch replayed after a failure rewrites the same rows instead of adding
-them.  Offsets and aggregation state live in the query's checkpoint, so a
-restart neither loses nor re-counts input.  The current table is the latest
-logged value per key, which a partial aggregation computes without shuffling
-more than one row per key and partition.
+``batch_id=<n>`` partition of an update log.  A batch that is replayed after a
+failure finds its completed output and writes nothing; a write that died
+half-way left only Spark's hidden temporary files, so the replay writes a fresh
+attempt folder beside them.  Nothing is deleted.  Offsets and aggregation state
+live in the query's checkpoint, so a restart neither loses nor re-counts input.
+The current table is the latest logged value per key, which a partial
+aggregation computes without shuffling more than one row per key and partition.
 """
 
 from __future__ import annotations
 
 import hashlib
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,14 +37,28 @@ class UpdateLog:
         self.keys = list(keys)
         self.path = f"{output_root(spark)}/streams/{name}/log"
 
+    def _fs_path(self, path: str):
+        sc = self.spark.sparkContext
+        p = sc._jvm.org.apache.hadoop.fs.Path(path)
+        return p.getFileSystem(sc._jsc.hadoopConfiguration()), p
+
+    def _batch_done(self, batch_id: int) -> bool:
+        fs, folder = self._fs_path(f"{self.path}/batch_id={batch_id}")
+        if not fs.exists(folder):
+            return False
+        jvm = self.spark.sparkContext._jvm
+        return any(fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
+                   for st in fs.listStatus(folder) if st.isDirectory())
+
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+        if self._batch_done(batch_id):
+            return
+        attempt = uuid.uuid4().hex[:12]
+        batch.write.mode("errorifexists").parquet(f"{self.path}/batch_id={batch_id}/attempt={attempt}")
 
     def exists(self) -> bool:
-        sc = self.spark.sparkContext
-        jvm = sc._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.path)
-        return bool(path.getFileSystem(sc._jsc.hadoopConfiguration()).exists(path))
+        fs, path = self._fs_path(self.path)
+        return bool(fs.exists(path))
 
     def current(self, schema: str | None = None) -> DataFrame:
         """Latest logged row per key (the highest batch id wins)."""
@@ -51,7 +67,7 @@ class UpdateLog:
                 raise FileNotFoundError(self.path)
             return self.spark.createDataFrame([], schema)
         log = self.spark.read.parquet(self.path)
-        values = [c for c in log.columns if c not in self.keys and c != "batch_id"]
+        values = [c for c in log.columns if c not in self.keys and c not in ("batch_id", "attempt")]
         latest = log.groupBy(*self.keys).agg(
             F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
         return latest.select(*self.keys, *[F.col("_v")[c].alias(c) for c in values])
