@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martkit.operators.joins import flag_referenced
+from martkit.operators.joins import Hot, flag_referenced
 
 
 def duplicate_keys(df: DataFrame, keys: Sequence[str], table: str) -> DataFrame:
@@ -30,9 +30,10 @@ def key_uniqueness(df: DataFrame, keys: Sequence[str], table: str) -> DataFrame:
                       (F.col("row_count") == F.col("distinct_keys")).alias("is_unique"))
 
 
-def orphan_counts(child: DataFrame, column: str, parent: DataFrame, parent_column: str, name: str) -> DataFrame:
+def orphan_counts(child: DataFrame, column: str, parent: DataFrame, parent_column: str, name: str,
+                  hot: Hot = None) -> DataFrame:
     """(relationship, child_rows, orphan_rows); a NULL child value is an orphan."""
-    flagged = flag_referenced(child.select(column), column, parent, parent_column, "_ok")
+    flagged = flag_referenced(child.select(column), column, parent, parent_column, "_ok", hot)
     return flagged.agg(F.count(F.lit(1)).alias("child_rows"),
                        F.count_if(~F.col("_ok")).alias("orphan_rows")
                        ).select(F.lit(name).alias("relationship"), "child_rows", "orphan_rows")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from martkit.operators.integrity import duplicate_keys, key_uniqueness, orphan_counts
 from martkit.plans.movie_exports import actor_names, actress_names, film_dates, genre_bridge, genre_dimension, person_names
 from martkit.plans.movie_mart import MovieSources
-from martkit.operators.joins import drop_referenced
+from martkit.operators.joins import HOT_SHARE, drop_referenced
 
 #: Declared key of each raw movie table.
 MOVIE_KEYS = {
@@ -49,9 +49,15 @@ def key_uniqueness_report(spark: SparkSession, root: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+#: References whose child column has hot values: a person credited on a large share of all
+#: rows, series holding most episodes.  Their hot values are split off before joining.
+SKEWED_REFERENCES = {"principals_nconst", "episode_parent"}
+
+
 def orphan_audit(spark: SparkSession, root: str) -> DataFrame:
     m = MovieSources(spark, root)
-    parts = [orphan_counts(m.raw(child), col, m.raw(parent), pcol, name)
+    parts = [orphan_counts(m.raw(child), col, m.raw(parent), pcol, name,
+                           HOT_SHARE if name in SKEWED_REFERENCES else None)
              for name, child, col, parent, pcol in MOVIE_REFERENCES]
     return reduce(DataFrame.unionByName, parts)
 

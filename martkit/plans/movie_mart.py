@@ -20,7 +20,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from martkit.config import checkpoint_root
 from martkit.functions import sentinel_to_long
 from martkit.operators.dedupe import keep_one_per_key
-from martkit.operators.joins import drop_referenced, flag_referenced
+from martkit.operators.joins import HOT_SHARE, drop_referenced, flag_referenced, hot_keys
 from martkit.sources.catalog import read_written, write_table, write_tables
 from martkit.sources.tables import MOVIE_SOURCES, Sources
 
@@ -151,22 +151,26 @@ class PruneResult:
     report: list[tuple[str, int, int]]
 
 
-def prune_orphans(children: dict[str, DataFrame], parents: dict[str, DataFrame]) -> PruneResult:
+def prune_orphans(children: dict[str, DataFrame], parents: dict[str, DataFrame],
+                  hot: dict[str, list] | None = None) -> PruneResult:
     """Write each child pruned over its references in order, counting as it writes.
 
     A child's references become boolean flags from left joins against distinct
     parent keys; the rows removed by each step are counted by an observation on
     the write, so the report costs no extra pass.  NULL references are removed.
-    Children are independent, so their jobs run concurrently.
+    Children are independent, so their jobs run concurrently.  ``hot`` maps a
+    step to values known to be hot in its child column; those rows join by
+    broadcast instead of meeting in one shuffle partition.
     """
+    hot = hot or {}
     def prune(child_name: str) -> tuple[list[tuple[str, int, int]], DataFrame]:
         child = children[child_name]
         steps = [s for s in PRUNE_STEPS if s[1] == child_name]
         flagged = child
         flags = []
-        for i, (_, _, column, parent) in enumerate(steps):
+        for i, (step, _, column, parent) in enumerate(steps):
             flag = f"_ok{i}"
-            flagged = flag_referenced(flagged, column, parents[parent], _PARENT_KEY[parent], flag)
+            flagged = flag_referenced(flagged, column, parents[parent], _PARENT_KEY[parent], flag, hot.get(step))
             flags.append(F.col(flag))
         metrics = []
         for i in range(len(flags)):
@@ -204,6 +208,15 @@ def assert_no_orphans(tables: dict[str, DataFrame], parents: dict[str, DataFrame
         raise AssertionError(f"orphans remain after pruning: {left}")
 
 
+#: Pruning steps whose child column has hot values (the archive credit, the longest series).
+SKEWED_STEPS = {"principals_nconst": ("title_principals", "nconst"), "episode_parent": ("title_episode", "parentTconst")}
+
+
+def hot_values(m: MovieSources) -> dict[str, list]:
+    """Hot values of the skewed steps, found once on the raw source columns."""
+    return {step: hot_keys(m.raw(table), column, HOT_SHARE) for step, (table, column) in SKEWED_STEPS.items()}
+
+
 def _parent_frames(spark: SparkSession, title: DataFrame, names: DataFrame, films: DataFrame) -> dict[str, DataFrame]:
     """Distinct parent keys; the title keys are checkpointed because four steps read them."""
     checkpoint_root(spark)
@@ -224,7 +237,7 @@ def prune_orphans_job(spark: SparkSession, root: str) -> DataFrame:
         "title_akas": m.raw("title_akas"),
         "bollywood_actress": m.raw("bollywood_actress"),
     }
-    result = prune_orphans(children, parents)
+    result = prune_orphans(children, parents, hot_values(m))
     assert_no_orphans(result.tables, parents)
     return spark.createDataFrame(result.report, PRUNE_SCHEMA)
 
@@ -258,7 +271,7 @@ def build_mart(spark: SparkSession, root: str) -> DataFrame:
         "title_akas": m.raw("title_akas"),
         "bollywood_actress": m.raw("bollywood_actress"),
     }
-    result = prune_orphans(children, parents)
+    result = prune_orphans(children, parents, hot_values(m))
     last_step = {child: step for step, child, _, _ in PRUNE_STEPS}
     remaining = {step: kept for step, _, kept in result.report}
     for name in children:

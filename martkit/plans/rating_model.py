@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from martkit.config import checkpoint_root
 from martkit.functions import list_tokens
+from martkit.operators.joins import HOT_SHARE, split_hot_join
 from martkit.plans.movie_mart import MART, MovieSources
 from martkit.sources.catalog import read_written, write_table
 
@@ -36,15 +37,16 @@ def people_features(title: DataFrame, principals: DataFrame) -> DataFrame:
 
     Credits are (person, title) pairs; each person's rating sum and count over
     rated titles is one aggregation, joined back to the pairs.  A skewed person
-    (an archive credit on a tenth of all rows) is split by adaptive execution's
-    skew join; the aggregations are partial, so no person's credits meet in one task.
+    (an archive credit on a tenth of all rows) is split off and joined by
+    broadcast; the aggregations are partial, so no person's credits meet in one task.
     """
     pairs = principals.select("nconst", "tconst").distinct()
     rated = title.select("tconst", "averageRating")
     credit = pairs.join(rated, "tconst")
     per_person = (credit.where(F.col("averageRating").isNotNull()).groupBy("nconst")
                   .agg(F.sum("averageRating").alias("s"), F.count(F.lit(1)).alias("n")))
-    with_person = credit.join(per_person, "nconst", "left")
+    stats = per_person.withColumnRenamed("nconst", "_person")
+    with_person = split_hot_join(credit, "nconst", stats, "_person", "left", HOT_SHARE).drop("_person")
     own = F.col("averageRating")
     loo_sum = F.when(own.isNotNull(), F.col("s") - own).otherwise(F.col("s"))
     loo_n = F.when(own.isNotNull(), F.col("n") - 1).otherwise(F.col("n"))

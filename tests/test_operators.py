@@ -151,3 +151,23 @@ def test_typed_write_and_document_collection(spark):
     fresh = as_documents(spark.createDataFrame([(1,), (2,)], "v BIGINT"))
     ids = [r["_id"] for r in fresh.collect()]
     assert len(set(ids)) == 2 and all(len(i) == 36 for i in ids)
+
+
+def test_hot_keys_are_split_off_and_results_unchanged(spark):
+    """A key holding a third of the child joins by broadcast; every join kind gives the plain result."""
+    from martkit.operators.joins import flag_referenced, hot_keys
+
+    child = spark.range(3000).select(
+        F.when(F.col("id") % 3 == 0, F.lit("hot"))
+        .when(F.col("id") % 7 == 0, F.lit(None).cast("string"))
+        .otherwise(F.concat(F.lit("k"), (F.col("id") % 200).cast("string"))).alias("k"), "id")
+    parent = spark.createDataFrame([("hot",), ("hot",)] + [(f"k{i}",) for i in range(0, 200, 2)], "p STRING")
+    assert "hot" in hot_keys(child, "k", 0.05)
+    for fn in (keep_referenced, drop_referenced):
+        split = sorted(r["id"] for r in fn(child, "k", parent, "p", hot=0.05).collect())
+        plain = sorted(r["id"] for r in fn(child, "k", parent, "p").collect())
+        assert split == plain
+    flagged = flag_referenced(child, "k", parent, "p", "ok", hot=0.05)
+    plain = flag_referenced(child, "k", parent, "p", "ok")
+    assert sorted((r["id"], r["ok"]) for r in flagged.collect()) == sorted((r["id"], r["ok"]) for r in plain.collect())
+    assert "BroadcastHashJoin" in flagged._jdf.queryExecution().executedPlan().toString()
