@@ -42,12 +42,18 @@ def table_location(spark: SparkSession, namespace: str, table: str, version: str
     return f"{output_root(spark)}/{namespace}.db/{table}/{version or new_version()}"
 
 
-def point_table(spark: SparkSession, namespace: str, table: str, path: str, fmt: str = "parquet") -> None:
-    """(Re)register ``namespace.table`` as the data at ``path``; no data is touched."""
+def point_table(spark: SparkSession, namespace: str, table: str, path: str, fmt: str = "parquet",
+                schema: StructType | None = None) -> None:
+    """(Re)register ``namespace.table`` as the data at ``path``; no data is touched.
+
+    With ``schema`` the catalog takes it as given instead of inferring it from
+    the files (which for text formats means reading all of them).
+    """
     ensure_namespace(spark, namespace)
     ident = f"`{namespace}`.`{table}`"
+    columns = f"({spark._jvm.org.apache.spark.sql.types.DataType.fromJson(schema.json()).toDDL()}) " if schema else ""
     spark.sql(f"DROP TABLE IF EXISTS {ident}")
-    spark.sql(f"CREATE TABLE {ident} USING {fmt} LOCATION '{path}'")
+    spark.sql(f"CREATE TABLE {ident} {columns}USING {fmt} LOCATION '{path}'")
 
 
 def current_location(spark: SparkSession, namespace: str, table: str) -> str:
@@ -177,7 +183,7 @@ def export_json(df: DataFrame, name: str) -> str:
     """
     spark = df.sparkSession
     path = write_json_lines(df, export_path(spark, name, new_version()))
-    point_table(spark, EXPORTS, name, path, fmt="json")
+    point_table(spark, EXPORTS, name, path, fmt="json", schema=df.schema)
     return path
 
 

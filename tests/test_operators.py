@@ -171,3 +171,14 @@ def test_hot_keys_are_split_off_and_results_unchanged(spark):
     plain = flag_referenced(child, "k", parent, "p", "ok")
     assert sorted((r["id"], r["ok"]) for r in flagged.collect()) == sorted((r["id"], r["ok"]) for r in plain.collect())
     assert "BroadcastHashJoin" in flagged._jdf.queryExecution().executedPlan().toString()
+
+
+def test_json_export_registers_with_its_schema(spark):
+    from martkit.sources.catalog import export_json
+
+    df = spark.createDataFrame([("a", [1, 2], None)], "k STRING, xs ARRAY<BIGINT>, s STRUCT<v: DOUBLE>")
+    export_json(df, "t_json")
+    back = spark.table("exports.t_json")
+    assert back.schema == df.schema and back.first()["xs"] == [1, 2]
+    export_json(df.union(df), "t_json")
+    assert spark.table("exports.t_json").count() == 2
