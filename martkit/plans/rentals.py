@@ -36,7 +36,7 @@ def addresses_without_line2(db: Tables) -> DataFrame:
 
 def cities_of_country(db: Tables, country: str = "NATION_3") -> DataFrame:
     city, nation = db["city"], db["country"].where(F.col("country") == country)
-    return city.join(nation, "country_id").select("city", "country").orderBy("city")
+    return city.join(nation, "country_id").select("city", "country").orderBy(F.asc_nulls_last("city"))
 
 
 def store_customers(db: Tables, above: int = 500) -> DataFrame:
