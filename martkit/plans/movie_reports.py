@@ -448,3 +448,38 @@ def director_credits(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     return (top.join(names, "nconst", "left")
             .select("nconst", "primaryName", "titles", "rated", "averageRating")
             .orderBy(F.desc("titles"), "nconst"))
+
+
+def alias_language_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Alias rows and distinct titles per (region, language), missing markers kept as their own values.
+
+    Exact distinct titles come from a two-level aggregation (distinct (region,
+    language, title) first, then a count), both partial, so the dominant region
+    never gathers in one task.
+    """
+    akas = MovieSources(spark, root).raw("title_akas")
+    rows = akas.groupBy("region", "language").agg(F.count(F.lit(1)).alias("aliases"))
+    titles = (akas.select("region", "language", "titleId").distinct()
+              .groupBy("region", "language").agg(F.count(F.lit(1)).alias("titles")))
+    joined = rows.join(titles, [rows["region"].eqNullSafe(titles["region"]),
+                                rows["language"].eqNullSafe(titles["language"])])
+    return (joined.select(rows["region"], rows["language"], "aliases", "titles")
+            .orderBy(F.desc("aliases"), "region", "language"))
+
+
+def credit_concentration(spark: SparkSession, root: str) -> DataFrame:
+    """Per credit category: credits, distinct people, and the share of the most-credited person.
+
+    Counts per (category, person) come first; the per-category totals and maximum
+    are a second aggregation over those counts, so a person holding a tenth of
+    all credits is one row after the first step.
+    """
+    principals = MovieSources(spark, root).raw("title_principals")
+    per_person = principals.groupBy("category", "nconst").agg(F.count(F.lit(1)).alias("n"))
+    agg = per_person.groupBy("category").agg(
+        F.sum("n").cast("bigint").alias("credits"),
+        F.count("nconst").alias("people"),
+        F.max("n").alias("top_credits"))
+    return (agg.select("category", "credits", "people", "top_credits",
+                       (F.col("top_credits") / F.col("credits")).alias("top_share"))
+            .orderBy(F.desc("credits"), "category"))

@@ -54,6 +54,8 @@ JOBS = {
     "publish_report_views": movie_reports.publish_report_views,
     "rating_by_decade": movie_reports.rating_by_decade,
     "director_credits": movie_reports.director_credits,
+    "alias_language_coverage": movie_reports.alias_language_coverage,
+    "credit_concentration": movie_reports.credit_concentration,
 }
 
 
