@@ -21,7 +21,14 @@ from martkit.config import checkpoint_root
 from martkit.functions import sentinel_to_long
 from martkit.operators.dedupe import keep_one_per_key
 from martkit.operators.joins import HOT_SHARE, drop_referenced, flag_referenced, hot_keys
-from martkit.sources.catalog import read_written, write_table, write_tables
+from martkit.sources.catalog import (
+    WRITE_PARALLELISM,
+    ensure_namespace,
+    read_written,
+    write_bucketed,
+    write_table,
+    write_tables,
+)
 from martkit.sources.tables import MOVIE_SOURCES, Sources
 
 STAGING = "staging"
@@ -32,14 +39,24 @@ COUNT_SCHEMA = StructType([StructField("table_name", StringType()), StructField(
 
 class MovieSources:
     """Raw movie tables of one source folder, read under their declared schemas, and
-    the mart entities derived from them (all lazy)."""
+    the mart entities derived from them (all lazy).
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``MovieSources.staged(spark)`` reads the same tables from the bucketed
+    staging namespace instead, where the title merge needs no shuffle.
+    """
+
+    def __init__(self, spark: SparkSession, root: str | None):
         self.spark = spark
         self.root = root
-        self._src = Sources(spark, root)
+        self._src = Sources(spark, root) if root is not None else None
+
+    @classmethod
+    def staged(cls, spark: SparkSession) -> "MovieSources":
+        return cls(spark, None)
 
     def raw(self, name: str) -> DataFrame:
+        if self._src is None:
+            return read_written(self.spark, STAGING, name)
         return self._src[name]
 
     @cached_property
@@ -112,15 +129,48 @@ def dedupe_films(films: DataFrame) -> DataFrame:
 
 # --- staging -----------------------------------------------------------------------------
 
+#: Bucketing of the staging copy: tables joined on a key share its bucketing, so the title
+#: merge and joins to the title read co-located buckets instead of shuffling.  Credits are
+#: bucketed by title, not person, so the hot archive credit spreads over all buckets.
+STAGING_BUCKET_KEYS = {
+    "title_basics": ["tconst"],
+    "title_crew": ["tconst"],
+    "title_ratings": ["tconst"],
+    "title_akas": ["titleId"],
+    "title_episode": ["tconst"],
+    "title_principals": ["tconst"],
+    "name_basics": ["nconst"],
+}
+
+#: Session setting for the staging bucket count; size it so a bucket fits one task.  When
+#: unset, the shuffle partition count is used, so bucketed joins line up with shuffled ones.
+BUCKETS_CONF = "spark.martkit.staging.buckets"
+
+
+def staging_buckets(spark: SparkSession) -> int:
+    return int(spark.conf.get(BUCKETS_CONF, None) or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def stage_movie_sources(spark: SparkSession, root: str) -> DataFrame:
     """Copy the ten raw sources unchanged into ``staging``; report rows per table.
 
     Every source is checked against its declared schema before anything is
-    written, so a drifted source fails the job without a partial load.
+    written, so a drifted source fails the job without a partial load.  Large
+    tables are written bucketed by their join key (see ``STAGING_BUCKET_KEYS``);
+    rows and values are unchanged.
     """
     src = Sources(spark, root)
     frames = {name: src[name] for name in MOVIE_SOURCES}
-    counts = write_tables(frames, STAGING, count=True)
+    buckets = staging_buckets(spark)
+
+    def stage(name: str) -> int:
+        if name in STAGING_BUCKET_KEYS:
+            return write_bucketed(frames[name], STAGING, name, STAGING_BUCKET_KEYS[name], buckets, count=True)
+        return write_table(frames[name], STAGING, name, count=True)
+
+    ensure_namespace(spark, STAGING)
+    with ThreadPoolExecutor(max_workers=WRITE_PARALLELISM) as pool:
+        counts = dict(zip(frames, pool.map(stage, frames)))
     return spark.createDataFrame([(name, counts[name]) for name in frames], COUNT_SCHEMA)
 
 
@@ -251,11 +301,14 @@ MART_TABLES = ["title", "name_basics", "principals", "episode", "title_akas", "b
 def build_mart(spark: SparkSession, root: str) -> DataFrame:
     """Build the eight mart tables in one run and report each table's rows.
 
-    Parents are written first and read back, so every child prunes against the
-    written table instead of recomputing the title merge.  The run ends with the
-    duplicate-key and orphan rechecks; any finding fails the job.
+    The sources are first copied to the bucketed staging layer and the mart is
+    built from there, so the title merge reads co-located buckets.  Parents are
+    written first and read back, so every child prunes against the written table
+    instead of recomputing the title merge.  The run ends with the duplicate-key
+    and orphan rechecks; any finding fails the job.
     """
-    m = MovieSources(spark, root)
+    stage_movie_sources(spark, root)
+    m = MovieSources.staged(spark)
     counts: dict[str, int] = write_tables({
         "title": m.title, "name_basics": m.names, "bollywood": m.films,
         "bollywood_actors": m.raw("bollywood_actors"),

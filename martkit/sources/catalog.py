@@ -83,6 +83,27 @@ def write_table(df: DataFrame, namespace: str, table: str, *, count: bool = Fals
     return rows
 
 
+def write_bucketed(df: DataFrame, namespace: str, table: str, keys: list[str], buckets: int, *,
+                   count: bool = False) -> int | None:
+    """Replace ``namespace.table`` with a new version hash-bucketed and sorted by ``keys``.
+
+    Tables bucketed the same way on the same keys join and aggregate on those
+    keys without a shuffle.  The version folder is new, so replacing the
+    catalog entry deletes nothing.
+    """
+    spark = df.sparkSession
+    ensure_namespace(spark, namespace)
+    path = table_location(spark, namespace, table)
+    obs = None
+    if count:
+        obs = Observation(f"rows_{uuid.uuid4().hex}")
+        df = df.observe(obs, F.count(F.lit(1)).alias("rows"))
+    (df.write.mode("overwrite").format("parquet").bucketBy(buckets, *keys).sortBy(*keys)
+       .option("path", path).saveAsTable(f"`{namespace}`.`{table}`"))
+    spark.catalog.refreshTable(f"`{namespace}`.`{table}`")
+    return int(obs.get["rows"]) if obs is not None else None
+
+
 def append_table(df: DataFrame, namespace: str, table: str, *, count: bool = False) -> int | None:
     """Add rows to the current version of ``namespace.table`` (existing files are kept)."""
     spark = df.sparkSession
