@@ -9,6 +9,8 @@ means are then sums over counts, never means of means.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -17,8 +19,8 @@ from martkit.config import checkpoint_root
 from martkit.functions import MISSING
 from martkit.operators.joins import keep_referenced, sized_broadcast
 from martkit.plans.movie_exports import actor_names, actress_names, film_dates, genre_bridge, genre_dimension
-from martkit.plans.movie_mart import MART, MovieSources
-from martkit.sources.catalog import create_view, read_written, write_table, write_tables
+from martkit.plans.movie_mart import MART, MovieSources, staging_buckets
+from martkit.sources.catalog import WRITE_PARALLELISM, create_view, read_written, write_bucketed, write_tables
 
 REPORTS = "reports"
 
@@ -86,9 +88,9 @@ ORDER BY f.Release_Month
 
 RATING_BY_GENRE = """
 SELECT g.genre, avg(t.averageRating) AS averageRating, sum(t.numVotes) AS numVotes
-FROM {genre} g
-  JOIN {bridge} b ON g.genre_id = b.genre_id
+FROM {bridge} b
   JOIN {title} t ON b.tconst = t.tconst
+  JOIN {genre} g ON g.genre_id = b.genre_id
 GROUP BY g.genre
 ORDER BY averageRating DESC NULLS LAST, g.genre
 """
@@ -174,19 +176,28 @@ VIEW_COUNT_SCHEMA = StructType([StructField("view_name", StringType()), StructFi
 def publish_report_views(spark: SparkSession, root: str) -> DataFrame:
     """Write the mart tables the reports read, then create or replace the seven views.
 
-    Views resolve their tables by name at query time, so rewriting a mart table
-    is reflected without publishing again.
+    The title, its aliases and the genre bridge are bucketed by title id, so
+    the views' joins on the title read co-located buckets instead of shuffling
+    on every query.  Views resolve their tables by name at query time, so
+    rewriting a mart table is reflected without publishing again.
     """
     m = MovieSources(spark, root)
-    write_table(m.title, MART, "title")
+    buckets = staging_buckets(spark)
+    write_bucketed(m.title, MART, "title", ["tconst"], buckets)
     title = read_written(spark, MART, "title")
-    write_tables({
-        "title_akas": keep_referenced(m.raw("title_akas"), "titleId", title, "tconst"),
-        "films": film_dates(m.films),
-        "actresses": actress_names(m.raw("bollywood_actress"), m.raw("bollywood_films")),
-        "genre": genre_dimension(title),
-        "genre_bridge": genre_bridge(title),
-    }, MART)
+    akas = keep_referenced(m.raw("title_akas"), "titleId", title, "tconst")
+    with ThreadPoolExecutor(max_workers=WRITE_PARALLELISM) as pool:
+        jobs = [
+            pool.submit(write_bucketed, akas, MART, "title_akas", ["titleId"], buckets),
+            pool.submit(write_bucketed, genre_bridge(title), MART, "genre_bridge", ["tconst"], buckets),
+            pool.submit(write_tables, {
+                "films": film_dates(m.films),
+                "actresses": actress_names(m.raw("bollywood_actress"), m.raw("bollywood_films")),
+                "genre": genre_dimension(title),
+            }, MART),
+        ]
+        for job in jobs:
+            job.result()
     counts = []
     for view in PUBLISHED:
         create_view(spark, REPORTS, view, view_sql(view))
