@@ -213,6 +213,7 @@ def prune_orphans(children: dict[str, DataFrame], parents: dict[str, DataFrame],
     broadcast instead of meeting in one shuffle partition.
     """
     hot = hot or {}
+
     def prune(child_name: str) -> tuple[list[tuple[str, int, int]], DataFrame]:
         child = children[child_name]
         steps = [s for s in PRUNE_STEPS if s[1] == child_name]
@@ -309,10 +310,12 @@ def build_mart(spark: SparkSession, root: str) -> DataFrame:
     """
     stage_movie_sources(spark, root)
     m = MovieSources.staged(spark)
-    counts: dict[str, int] = write_tables({
-        "title": m.title, "name_basics": m.names, "bollywood": m.films,
-        "bollywood_actors": m.raw("bollywood_actors"),
-    }, MART, count=True)
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        title_rows = pool.submit(write_bucketed, m.title, MART, "title", ["tconst"], staging_buckets(spark), count=True)
+        counts: dict[str, int] = write_tables({
+            "name_basics": m.names, "bollywood": m.films, "bollywood_actors": m.raw("bollywood_actors"),
+        }, MART, count=True)
+        counts["title"] = title_rows.result()
     parents = {
         "title": read_written(spark, MART, "title").select("tconst"),
         "names": read_written(spark, MART, "name_basics").select("nconst"),
