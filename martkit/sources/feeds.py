@@ -18,7 +18,12 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
 
 
-def read_feed(spark: SparkSession, root: str, name: str, schema: str, max_files: int | None = None) -> DataFrame:
+#: Files taken per micro-batch, so a large backlog drains in bounded batches.
+MAX_FILES_PER_BATCH = 1000
+
+
+def read_feed(spark: SparkSession, root: str, name: str, schema: str,
+              max_files: int | None = MAX_FILES_PER_BATCH) -> DataFrame:
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
