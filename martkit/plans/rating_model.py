@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from martkit.config import checkpoint_root
 from martkit.functions import list_tokens
-from martkit.operators.joins import HOT_SHARE, split_hot_join
+from martkit.operators.joins import HOT_SHARE, hot_keys, split_hot_join
 from martkit.plans.movie_mart import MART, MovieSources
 from martkit.sources.catalog import read_written, write_table
 
@@ -46,7 +46,8 @@ def people_features(title: DataFrame, principals: DataFrame) -> DataFrame:
     per_person = (credit.where(F.col("averageRating").isNotNull()).groupBy("nconst")
                   .agg(F.sum("averageRating").alias("s"), F.count(F.lit(1)).alias("n")))
     stats = per_person.withColumnRenamed("nconst", "_person")
-    with_person = split_hot_join(credit, "nconst", stats, "_person", "left", HOT_SHARE).drop("_person")
+    hot = hot_keys(principals, "nconst", HOT_SHARE)
+    with_person = split_hot_join(credit, "nconst", stats, "_person", "left", hot).drop("_person")
     own = F.col("averageRating")
     loo_sum = F.when(own.isNotNull(), F.col("s") - own).otherwise(F.col("s"))
     loo_n = F.when(own.isNotNull(), F.col("n") - 1).otherwise(F.col("n"))
