@@ -20,7 +20,14 @@ from martkit.functions import MISSING
 from martkit.operators.joins import keep_referenced, sized_broadcast
 from martkit.plans.movie_exports import actor_names, actress_names, film_dates, genre_bridge, genre_dimension
 from martkit.plans.movie_mart import MART, MovieSources, staging_buckets
-from martkit.sources.catalog import WRITE_PARALLELISM, create_view, read_written, write_bucketed, write_tables
+from martkit.sources.catalog import (
+    WRITE_PARALLELISM,
+    count_rows,
+    create_view,
+    read_written,
+    write_bucketed,
+    write_tables,
+)
 
 REPORTS = "reports"
 
@@ -198,11 +205,10 @@ def publish_report_views(spark: SparkSession, root: str) -> DataFrame:
         ]
         for job in jobs:
             job.result()
-    counts = []
     for view in PUBLISHED:
         create_view(spark, REPORTS, view, view_sql(view))
-        counts.append((view, spark.table(f"`{REPORTS}`.`{view}`").count()))
-    return spark.createDataFrame(counts, VIEW_COUNT_SCHEMA)
+    counts = count_rows({view: spark.table(f"`{REPORTS}`.`{view}`") for view in PUBLISHED})
+    return spark.createDataFrame([(view, counts[view]) for view in PUBLISHED], VIEW_COUNT_SCHEMA)
 
 
 # --- other reports -------------------------------------------------------------------------
