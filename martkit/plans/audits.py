@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from martkit.operators.integrity import duplicate_keys, key_uniqueness, orphan_counts
 from martkit.plans.movie_exports import actor_names, actress_names, film_dates, genre_bridge, genre_dimension, person_names
 from martkit.plans.movie_mart import MovieSources
-from martkit.operators.joins import HOT_SHARE, drop_referenced
+from martkit.functions import MISSING
+from martkit.operators.joins import HOT_SHARE, drop_referenced, flag_referenced
 
 #: Declared key of each raw movie table.
 MOVIE_KEYS = {
@@ -85,3 +86,20 @@ def derived_output_audit(spark: SparkSession, root: str) -> DataFrame:
     parts.append(orphans.agg(F.count(F.lit(1)).alias("violations"))
                  .select(F.lit("actress_orphans").alias("check_name"), "violations"))
     return reduce(DataFrame.unionByName, parts)
+
+
+def known_for_dangling(spark: SparkSession, root: str) -> DataFrame:
+    """People whose known-for list names title ids that no title has: listed and dangling counts.
+
+    The packed list is exploded (the missing marker names nothing) and checked
+    with an anti join against the distinct title ids; counts are then
+    aggregated per person.
+    """
+    m = MovieSources(spark, root)
+    listed = (m.raw("name_basics").where(F.col("knownForTitles") != F.lit(MISSING))
+              .select("nconst", F.explode(F.split("knownForTitles", ",", -1)).alias("tconst"))
+              .where(F.col("tconst") != ""))
+    flagged = flag_referenced(listed, "tconst", m.raw("title_basics"), "tconst", "_known")
+    per_person = flagged.groupBy("nconst").agg(F.count(F.lit(1)).alias("listed"),
+                                               F.count_if(~F.col("_known")).alias("dangling"))
+    return per_person.where(F.col("dangling") > 0).orderBy(F.desc("dangling"), "nconst")

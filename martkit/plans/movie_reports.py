@@ -500,3 +500,19 @@ def credit_concentration(spark: SparkSession, root: str) -> DataFrame:
     return (agg.select("category", "credits", "people", "top_credits",
                        (F.col("top_credits") / F.col("credits")).alias("top_share"))
             .orderBy(F.desc("credits"), "category"))
+
+
+def episodes_per_season(spark: SparkSession, root: str) -> DataFrame:
+    """Episodes per (series, season) over the pruned episode table; an unknown season is NULL.
+
+    Episodes are counted per (series, season) before the series check, as in
+    ``longest_series``, so the biggest series never meets a join.
+    """
+    m = MovieSources(spark, root)
+    title_keys = m.title.select("tconst")
+    episodes = keep_referenced(m.raw("title_episode"), "tconst", title_keys, "tconst")
+    season = F.when(F.col("seasonNumber") == F.lit(MISSING), F.lit(None).cast("bigint")) \
+        .otherwise(F.col("seasonNumber").cast("bigint"))
+    per_season = episodes.groupBy("parentTconst", season.alias("season")).agg(F.count(F.lit(1)).alias("episodes"))
+    per_season = keep_referenced(per_season, "parentTconst", title_keys, "tconst")
+    return per_season.orderBy("parentTconst", F.asc_nulls_first("season"))

@@ -56,6 +56,8 @@ JOBS = {
     "director_credits": movie_reports.director_credits,
     "alias_language_coverage": movie_reports.alias_language_coverage,
     "credit_concentration": movie_reports.credit_concentration,
+    "episodes_per_season": movie_reports.episodes_per_season,
+    "known_for_dangling": audits.known_for_dangling,
 }
 
 
