@@ -182,3 +182,17 @@ def test_json_export_registers_with_its_schema(spark):
     assert back.schema == df.schema and back.first()["xs"] == [1, 2]
     export_json(df.union(df), "t_json")
     assert spark.table("exports.t_json").count() == 2
+
+
+def test_inferred_text_types_and_cleans_names(spark, scratch):
+    from martkit.sources.delimited import read_inferred_text
+
+    folder = os.path.join(scratch, f"files-{uuid.uuid4().hex[:8]}")
+    os.makedirs(folder)
+    path = os.path.join(folder, "actors.csv")
+    with open(path, "w") as f:
+        f.write("Name,Height(in cm)\nAna,170\nBo,\n")
+    df = read_inferred_text(spark, path)
+    assert df.columns == ["Name", "Height_in_cm_"]
+    assert dict(df.dtypes)["Height_in_cm_"] == "int"
+    assert sorted((r[0], r[1]) for r in df.collect()) == [("Ana", 170), ("Bo", None)]
