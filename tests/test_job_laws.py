@@ -75,3 +75,15 @@ def test_cluster_settings_include_a_valid_state_store(spark):
 
     provider = CLUSTER_SETTINGS["spark.sql.streaming.stateStore.providerClass"]
     assert spark.sparkContext._jvm.java.lang.Class.forName(provider) is not None
+
+
+def test_title_merge_from_staging_needs_no_shuffle(spark):
+    """Staged title tables share their bucketing, so basics, crew and ratings join in place."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        movie_mart.stage_movie_sources(spark, data_dir("sf0.001"))
+        title = movie_mart.MovieSources.staged(spark).title
+        plan = title._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Exchange" not in plan
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
