@@ -516,3 +516,21 @@ def episodes_per_season(spark: SparkSession, root: str) -> DataFrame:
     per_season = episodes.groupBy("parentTconst", season.alias("season")).agg(F.count(F.lit(1)).alias("episodes"))
     per_season = keep_referenced(per_season, "parentTconst", title_keys, "tconst")
     return per_season.orderBy("parentTconst", F.asc_nulls_first("season"))
+
+
+def writer_director_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """Per title type: titles, and titles whose packed writer and director lists share a person.
+
+    The two lists of one row are intersected in place (no explode, no join);
+    the missing marker and empty tokens name nobody.
+    """
+    title = MovieSources(spark, root).title
+
+    def people(c: str):
+        tokens = F.split(F.col(c), ",", -1)
+        return F.filter(tokens, lambda t: (t != F.lit(MISSING)) & (t != F.lit("")))
+
+    shared = F.size(F.array_intersect(people("writers"), people("directors"))) > 0
+    return (title.groupBy("titleType")
+            .agg(F.count(F.lit(1)).alias("titles"), F.count_if(shared).alias("overlapping"))
+            .orderBy(F.asc_nulls_first("titleType")))

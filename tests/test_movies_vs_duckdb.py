@@ -58,6 +58,7 @@ JOBS = {
     "credit_concentration": movie_reports.credit_concentration,
     "episodes_per_season": movie_reports.episodes_per_season,
     "known_for_dangling": audits.known_for_dangling,
+    "writer_director_overlap": movie_reports.writer_director_overlap,
 }
 
 
