@@ -196,3 +196,19 @@ def test_inferred_text_types_and_cleans_names(spark, scratch):
     assert df.columns == ["Name", "Height_in_cm_"]
     assert dict(df.dtypes)["Height_in_cm_"] == "int"
     assert sorted((r[0], r[1]) for r in df.collect()) == [("Ana", 170), ("Bo", None)]
+
+
+def test_manifest_reload_replaces_the_namespace(spark, scratch):
+    from martkit.sources.manifest import load_database
+
+    folder = os.path.join(scratch, f"manifest-{uuid.uuid4().hex[:8]}")
+    spark.range(3).write.parquet(os.path.join(folder, "a"))
+    spark.range(2).write.parquet(os.path.join(folder, "b"))
+    first = {r["table_name"]: r["row_count"] for r in
+             load_database(spark, {"a": os.path.join(folder, "a"), "b": os.path.join(folder, "b")}, "t_manifest").collect()}
+    assert first == {"a": 3, "b": 2}
+    again = {r["table_name"]: r["row_count"] for r in
+             load_database(spark, {"a": os.path.join(folder, "a")}, "t_manifest").collect()}
+    assert again == {"a": 3}
+    assert spark.table("t_manifest.a").count() == 3
+    assert not spark.catalog.tableExists("t_manifest.b")
