@@ -212,3 +212,15 @@ def test_manifest_reload_replaces_the_namespace(spark, scratch):
     assert again == {"a": 3}
     assert spark.table("t_manifest.a").count() == 3
     assert not spark.catalog.tableExists("t_manifest.b")
+
+
+def test_rewrites_keep_earlier_versions_on_disk(spark):
+    from martkit.sources.catalog import current_location
+
+    write_table(spark.range(2), "t_versions", "v")
+    first = current_location(spark, "t_versions", "v")
+    write_table(spark.range(5), "t_versions", "v")
+    second = current_location(spark, "t_versions", "v")
+    assert first != second
+    assert spark.read.parquet(first).count() == 2
+    assert read_written(spark, "t_versions", "v").count() == 5
