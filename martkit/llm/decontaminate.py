@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from martkit.llm.bytetext import mix, words
+from martkit.llm.scratch import small
 
 #: Masks over windows of words; 1: the position counts.
 MASKS = ("11111111", "110110110111", "1101000110010111")
@@ -138,7 +139,7 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         block = spark.sparkContext.broadcast(items)
 
         def search(batches: Iterator[pa.RecordBatch], block=block) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in small(batches):
                 rows = np.array(overlaps(batch["text"], block.value), np.int64).reshape(-1, 6).T
                 own = [batch["doc_id"].cast(pa.int64()).take(pa.array(rows[0])), block.value.ids.take(pa.array(rows[1])), *map(pa.array, rows[2:])]
                 yield pa.RecordBatch.from_arrays(own, names=["doc_id", "item_id", "doc_word", "item_word", "n_words", "n_same"])
@@ -154,7 +155,7 @@ def without_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         block = docs.sparkSession.sparkContext.broadcast(items)
 
         def clean(batches: Iterator[pa.RecordBatch], block=block) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in small(batches):
                 keep = np.ones(batch.num_rows, bool)
                 keep[[row[0] for row in overlaps(batch["text"], block.value)]] = False
                 yield batch.filter(pa.array(keep))

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from martkit.llm.bytetext import words
 from martkit.llm.recurrent import CLASS_WORDS, Network
-from martkit.llm.scratch import in_batches, saved
+from martkit.llm.scratch import in_batches, saved, small
 
 #: Classes with a softmax, other classes of frequent words, and words known to every task.
 FULL_CLASSES, BANDS, FREQUENT = 32, 7, 1 << 16
@@ -115,7 +115,7 @@ def train(docs: DataFrame, vocabulary: Vocabulary, rounds: int = ROUNDS, part: i
             own, n = _new_network(), 0
             own.unpack(weights)
             for batch in batches:
-                number = known.value.numbers(_with_ends(batch["text"])[0])
+                number = np.concatenate([known.value.numbers(_with_ends(part["text"])[0]) for part in small([batch])])
                 own.train(number)
                 n += len(number)
             if n:
@@ -146,24 +146,30 @@ def log_likelihood(docs: DataFrame, learn_from: DataFrame) -> DataFrame:
     scale = float(np.log10(vocabulary.tokens + vocabulary.distinct + 1))
     rest_scale = float(np.log10(vocabulary.tokens - vocabulary.count.sum() + vocabulary.distinct - len(vocabulary.word) + 2))
 
+    def describe(texts: pa.Array, v: Vocabulary) -> tuple[np.ndarray, ...]:
+        """Word numbers; per text: words, known words, sums of log10 count + 1 and of log10 share, rare words; and these."""
+        word, ends = _with_ends(texts)
+        at, found = v.find(word)
+        text, n = np.repeat(np.arange(len(texts)), np.diff(ends)), len(texts)
+        sums = (np.bincount(text, np.where(found, x[at], 0.0), n) for x in (np.log10(v.count + 1.0), v.share))
+        has = np.bincount(text, found & (v.count[at] > 0), n).astype(np.int64)
+        return np.where(found, v.number[at], v.rest).astype(np.int32), np.diff(ends), has, *sums, np.bincount(text, ~found, n).astype(np.int64), word[~found].view(np.int64)
+
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
         network, row = _new_network(), TaskContext.get().partitionId() << 40
         network.unpack(weights)
-        v = known.value
         for batch in batches:
-            word, ends = _with_ends(batch["text"])
-            at, found = v.find(word)
-            text, n = np.repeat(np.arange(batch.num_rows), np.diff(ends)), batch.num_rows
-            chance = network.score(np.where(found, v.number[at], v.rest), ends) / np.log(10) + np.bincount(text, np.where(found, v.share[at], 0.0), n)
-            base = np.bincount(text, np.where(found, np.log10(v.count[at] + 1.0), 0.0), n)
-            has = np.bincount(text, found & (v.count[at] > 0), n).astype(np.int64)
-            rare = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(np.bincount(text, ~found, n))]).astype(np.int32)), pa.array(word[~found].view(np.int64)))
+            # words part by part, but the network runs over many documents at once
+            parts = [describe(part["text"], known.value) for part in small([batch])]
+            number, size, has, base, share, n_rare, rare = (np.concatenate(x) for x in zip(*parts))
+            chance = network.score(number, np.concatenate([[0], np.cumsum(size)])) / np.log(10) + share
+            rare = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(n_rare)]).astype(np.int32)), pa.array(rare))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(row + np.arange(n)), batch["doc_id"].cast(pa.int64()), batch["held_out"], pa.array(np.diff(ends)), pa.array(has), pa.array(base), pa.array(chance), rare],
+                [pa.array(row + np.arange(len(size))), batch["doc_id"].cast(pa.int64()), batch["held_out"], *map(pa.array, (size, has, base, chance)), rare],
                 names=["row", "doc_id", "held_out", "n_tokens", "has", "base", "chance", "rare"])
-            row += n
+            row += len(size)
 
     schema = "row long, doc_id long, held_out boolean, n_tokens long, has long, base double, chance double, rare array<long>"
     scored = saved(docs.select("doc_id", "text", "held_out").mapInArrow(score, schema), "document-scores")

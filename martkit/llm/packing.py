@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
-from martkit.llm.scratch import saved
+from martkit.llm.scratch import saved, small
 from martkit.llm.tokens import encoder, with_end
 
 #: Pieces of one length are numbered in this many independent groups.
@@ -97,7 +97,7 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 0)
         from pyspark import TaskContext
 
         row = TaskContext.get().partitionId() << 40
-        for batch in batches:
+        for batch in small(batches):
             ids, offsets = with_end(*encoder(tokenizer).encode(batch["text"]), end_id)
             ids, size = ids.astype("<u4", copy=False), np.diff(offsets)
             pieces = -(-size // capacity)

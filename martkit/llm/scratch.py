@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from martkit.config import checkpoint_root
@@ -28,10 +29,29 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+#: Bytes of text that a task works on at a time.
+AT_ONCE = 4 << 20
+
+
+def small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``AT_ONCE`` bytes of the column text, or of one row."""
+    for batch in batches:
+        if "text" not in batch.schema.names:
+            yield batch
+            continue
+        ends = np.cumsum(pa.compute.binary_length(batch["text"]).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64))
+        low = 0
+        while low < batch.num_rows:
+            before = ends[low - 1] if low else 0
+            high = max(low + 1, int(np.searchsorted(ends, before + AT_ONCE, "right")))
+            yield batch.slice(low, high - low)
+            low = high
+
+
 def in_batches(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
-    """Map every Arrow batch of ``df`` through ``function``."""
+    """Map the rows of ``df`` through ``function``, an Arrow batch of bounded size at a time."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small(batches):
             if batch.num_rows:
                 yield function(batch)
     return df.mapInArrow(run, schema)

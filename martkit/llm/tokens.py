@@ -1,11 +1,11 @@
 """Token ids of whole texts, encoding each distinct piece of text once per worker.
 
-Byte-pair tokenizers split a text before they merge, and never across the gap
-between a word and the white space after it.  So a text is cut there, each
+Byte-pair tokenizers split a text before they merge, and never join a word with the
+white space or punctuation after it.  So a text is cut there, each
 distinct chunk is encoded by the ``tokenizers`` library once, and a text's ids are
 the ids of its chunks in order: the same ids as encoding it whole, at the price of
 the distinct chunks.  This holds for tokenizers whose splitting treats a single
-space or line break before a word as the start of a new piece; see
+space or line break before a word, and a mark after one, as the start of a new piece; see
 :func:`same_as_whole` for a check of a given file.
 """
 
@@ -21,6 +21,9 @@ from martkit.llm.bytetext import EXACT_BYTES, hash_spans, raw
 #: Distinct chunks a worker keeps before it starts its memory afresh.
 MEMORY = 2_000_000
 _SEGMENT = 2 << 20
+_MARK, _LETTER = np.zeros(256, bool), np.zeros(256, bool)
+_MARK[list(b"!\"#$%&()*+,-./:;<=>?@[]^_`{}~")] = True
+_LETTER[65:91] = _LETTER[97:123] = True
 _encoders: dict[int, ChunkEncoder] = {}
 
 
@@ -33,7 +36,10 @@ def read_tokenizer(path: str) -> str:
 def encoder(content: str) -> ChunkEncoder:
     """This worker's encoder for a tokenizer file's content."""
     key = hash(content)
-    if key not in _encoders:
+    if key not in _MARK, _LETTER = np.zeros(256, bool), np.zeros(256, bool)
+_MARK[list(b"!\"#$%&()*+,-./:;<=>?@[]^_`{}~")] = True
+_LETTER[65:91] = _LETTER[97:123] = True
+_encoders:
         _encoders[key] = ChunkEncoder(Tokenizer.from_str(content))
     return _encoders[key]
 
@@ -55,6 +61,8 @@ class ChunkEncoder:
         gap = (data[1:-1] == 32) | (data[1:-1] == 10)
         # a gap after a plain character, or between a non-ASCII one and a plain one
         cut[1:-1] = gap & (plain[:-2] | (plain[2:] & (data[:-2] >= 128)))
+        # punctuation after a word; not | and ', which special tokens and contractions hold
+        cut[1:] |= _MARK[data[1:]] & _LETTER[data[:-1]]
         cut[offsets[:-1][np.diff(offsets) > 0]] = True
         start = np.flatnonzero(cut)
         end = np.append(start[1:], len(data))
