@@ -19,11 +19,15 @@ def _col(c: str | Column) -> Column:
 def sentinel_to_long(c: str | Column, sentinel: str = MISSING, fill: int = 0) -> Column:
     """Typed year/runtime: the sentinel becomes ``fill``, digits their number.
 
-    NULL stays NULL.  Any other text fails the cast (ANSI mode), stopping the job
+    NULL stays NULL.  Any other text, signs and spaces included, stops the job
     instead of silently loading a wrong value.
     """
     c = _col(c)
-    return F.when(c == F.lit(sentinel), F.lit(fill).cast("bigint")).otherwise(c.cast("bigint"))
+    wrong = F.raise_error(F.concat(F.lit("not a number: "), c)).cast("bigint")
+    return (F.when(c == F.lit(sentinel), F.lit(fill).cast("bigint"))
+            .when(c.isNull(), F.lit(None).cast("bigint"))
+            .when(c.rlike(r"\A[0-9]+\z"), c.cast("bigint"))
+            .otherwise(wrong))
 
 
 def _tokens(name: Column) -> Column:

@@ -393,6 +393,8 @@ def rating_date_correlation(spark: SparkSession, root: str) -> DataFrame:
         F.count("numVotes").alias("nv"),
         F.sum(votes).alias("sv"),
         F.sum(votes * votes).alias("svv"),
+        F.min("averageRating").alias("ly"), F.max("averageRating").alias("hy"),
+        F.min(votes).alias("lv"), F.max(votes).alias("hv"),
     )
     x = (F.col("Numerical_Date") - F.lit(ORDINAL_SHIFT)).cast("double")
     joined = films.join(per_text, films["Title"] == per_text["primaryTitle"])
@@ -409,19 +411,23 @@ def rating_date_correlation(spark: SparkSession, root: str) -> DataFrame:
         F.sum("sv").alias("sv"),
         F.sum("svv").alias("svv"),
         F.sum(x * F.col("sv")).alias("sxv"),
+        F.min(x).alias("lx"), F.max(x).alias("hx"),
+        F.min(F.when(F.col("nv") > 0, x)).alias("lxv"), F.max(F.when(F.col("nv") > 0, x)).alias("hxv"),
+        *(f(name).alias(name) for f, names in ((F.min, ("ly", "lv")), (F.max, ("hy", "hv"))) for name in names),
     )
 
-    def pearson(n, sx, sy, sxx, syy, sxy):
+    def pearson(n, sx, sy, sxx, syy, sxy, varies):
+        # sums of one repeated value can leave a rounding remainder as variance; the extremes tell
         n = F.col(n).cast("double")
         cov = n * F.col(sxy) - F.col(sx) * F.col(sy)
         vx = n * F.col(sxx) - F.col(sx) * F.col(sx)
         vy = n * F.col(syy) - F.col(sy) * F.col(sy)
-        return F.when((n >= 2) & (vx > 0) & (vy > 0), cov / F.sqrt(vx * vy))
+        return F.when((n >= 2) & varies & (vx > 0) & (vy > 0), cov / F.sqrt(vx * vy))
 
     return sums.select(
         F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("pairs"),
-        pearson("n", "sx", "sy", "sxx", "syy", "sxy").alias("corr_rating"),
-        pearson("nv", "vx", "sv", "vxx", "svv", "sxv").alias("corr_votes"),
+        pearson("n", "sx", "sy", "sxx", "syy", "sxy", F.expr("lx < hx and ly < hy")).alias("corr_rating"),
+        pearson("nv", "vx", "sv", "vxx", "svv", "sxv", F.expr("lxv < hxv and lv < hv")).alias("corr_votes"),
     )
 
 

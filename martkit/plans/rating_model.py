@@ -1,10 +1,12 @@
 """Predicting a title's average rating, trained on rated titles and applied to unrated ones.
 
-Features come from the title itself (type, genres, start year, runtime, votes)
+Features come from the title itself (type, genres, start year, runtime)
 and from its credited people: how many there are, and the mean rating of each
 person's other rated titles (leave-one-out, so a rated title never sees its own
-rating).  The model is a gradient-boosted tree ensemble from Spark ML, trained
-on all rated titles; nothing is sampled.
+rating).  Titles whose
+people have no other rated title get the mean rating there, and a flag.  The model is
+a regularised linear regression from Spark ML: its error is measured on a held-out
+part, then it is fitted again on all rated titles.
 """
 
 from __future__ import annotations
@@ -28,8 +30,8 @@ from martkit.sources.catalog import read_written, write_table
 
 log = logging.getLogger(__name__)
 
-NUMERIC = ["start_year", "year_known", "runtime", "runtime_known", "log_votes", "people",
-           "people_rating", "people_rated"]
+NUMERIC = ["start_year", "year_known", "runtime", "runtime_known", "people",
+           "people_rating", "people_rating_known", "people_rated"]
 
 
 def people_features(title: DataFrame, principals: DataFrame) -> DataFrame:
@@ -68,13 +70,14 @@ def feature_frame(title: DataFrame, principals: DataFrame) -> DataFrame:
         (F.col("startYear") > 0).cast("double").alias("year_known"),
         F.col("runtimeMinutes").cast("double").alias("runtime"),
         (F.col("runtimeMinutes") > 0).cast("double").alias("runtime_known"),
-        F.log1p(F.coalesce(F.col("numVotes"), F.lit(0)).cast("double")).alias("log_votes"),
     )
     joined = base.join(people, "tconst", "left")
+    mean = title.agg(F.avg("averageRating")).first()[0] or 0.0
     return joined.select(
         *[c for c in joined.columns if c not in ("people", "people_rating", "people_rated")],
         F.coalesce("people", F.lit(0)).cast("double").alias("people"),
-        F.coalesce("people_rating", F.lit(0.0)).alias("people_rating"),
+        F.coalesce("people_rating", F.lit(mean)).alias("people_rating"),
+        F.col("people_rating").isNotNull().cast("double").alias("people_rating_known"),
         F.coalesce("people_rated", F.lit(0)).cast("double").alias("people_rated"),
     )
 
@@ -83,13 +86,16 @@ def feature_frame(title: DataFrame, principals: DataFrame) -> DataFrame:
 REG_PARAMS = [0.01, 0.1, 1.0, 10.0]
 
 
-def rating_pipeline(seed: int = 7) -> Pipeline:
+def rating_pipeline(seed: int = 7, reg: float | None = None) -> Pipeline:
+    """Features and regression; its strength of regularisation is tuned unless given as ``reg``."""
     regression = LinearRegression(featuresCol="features", labelCol="averageRating", elasticNetParam=0.0,
-                                  standardization=True, solver="normal")
+                                  standardization=True, solver="l-bfgs")
     grid = ParamGridBuilder().addGrid(regression.regParam, REG_PARAMS).build()
     tuned = TrainValidationSplit(
         estimator=regression, estimatorParamMaps=grid, trainRatio=0.8, seed=seed, parallelism=len(REG_PARAMS),
         evaluator=RegressionEvaluator(labelCol="averageRating", predictionCol="prediction", metricName="rmse"))
+    if reg is not None:
+        tuned = regression.setRegParam(reg)
     return Pipeline(stages=[
         StringIndexer(inputCol="type", outputCol="type_idx", handleInvalid="keep"),
         OneHotEncoder(inputCols=["type_idx"], outputCols=["type_vec"], handleInvalid="keep"),
@@ -107,7 +113,7 @@ class RatingModel:
 
 
 def train(features: DataFrame, seed: int = 7, holdout: float = 0.2) -> RatingModel:
-    """Fit on rated titles; report RMSE on a held-out split against predicting the mean."""
+    """Fit on all rated titles; report RMSE on a held-out split, by a fit without it, against predicting the mean."""
     rated = features.where(F.col("averageRating").isNotNull())
     train_df, test_df = rated.randomSplit([1 - holdout, holdout], seed=seed)
     model = rating_pipeline(seed).fit(train_df)
@@ -116,7 +122,8 @@ def train(features: DataFrame, seed: int = 7, holdout: float = 0.2) -> RatingMod
     mean = train_df.agg(F.avg("averageRating")).first()[0]
     baseline = evaluator.evaluate(test_df.withColumn("prediction", F.lit(mean)))
     log.info("rating model holdout rmse %.4f (mean predictor %.4f)", rmse, baseline)
-    return RatingModel(model, rmse, baseline)
+    reg = model.stages[-1].bestModel.getRegParam()
+    return RatingModel(rating_pipeline(seed, reg).fit(rated), rmse, baseline)
 
 
 def rating_predictor(spark: SparkSession, root: str) -> DataFrame:

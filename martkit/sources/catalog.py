@@ -43,17 +43,18 @@ def table_location(spark: SparkSession, namespace: str, table: str, version: str
 
 
 def point_table(spark: SparkSession, namespace: str, table: str, path: str, fmt: str = "parquet",
-                schema: StructType | None = None) -> None:
+                schema: StructType | None = None, layout: str = "") -> None:
     """(Re)register ``namespace.table`` as the data at ``path``; no data is touched.
 
     With ``schema`` the catalog takes it as given instead of inferring it from
-    the files (which for text formats means reading all of them).
+    the files (which for text formats means reading all of them).  ``layout`` is a
+    clause that says how the files are bucketed.
     """
     ensure_namespace(spark, namespace)
     ident = f"`{namespace}`.`{table}`"
     columns = f"({spark._jvm.org.apache.spark.sql.types.DataType.fromJson(schema.json()).toDDL()}) " if schema else ""
     spark.sql(f"DROP TABLE IF EXISTS {ident}")
-    spark.sql(f"CREATE TABLE {ident} {columns}USING {fmt} LOCATION '{path}'")
+    spark.sql(f"CREATE TABLE {ident} {columns}USING {fmt} {layout} LOCATION '{path}'")
 
 
 def current_location(spark: SparkSession, namespace: str, table: str) -> str:
@@ -88,19 +89,26 @@ def write_bucketed(df: DataFrame, namespace: str, table: str, keys: list[str], b
     """Replace ``namespace.table`` with a new version hash-bucketed and sorted by ``keys``.
 
     Tables bucketed the same way on the same keys join and aggregate on those
-    keys without a shuffle.  The version folder is new, so replacing the
-    catalog entry deletes nothing.
+    keys without a shuffle.  Rows are dealt by the keys first, so each bucket is one
+    file.  The version is written under a name of its own; only then does the
+    public name move to its folder, so a failed write leaves the old table and a
+    table can be rebuilt from itself.
     """
     spark = df.sparkSession
     ensure_namespace(spark, namespace)
-    path = table_location(spark, namespace, table)
+    version = new_version()
+    path, written = table_location(spark, namespace, table, version), f"`{namespace}`.`{table}_{version}`"
+    df = df.repartition(buckets, *keys)
     obs = None
     if count:
         obs = Observation(f"rows_{uuid.uuid4().hex}")
         df = df.observe(obs, F.count(F.lit(1)).alias("rows"))
     (df.write.mode("overwrite").format("parquet").bucketBy(buckets, *keys).sortBy(*keys)
-       .option("path", path).saveAsTable(f"`{namespace}`.`{table}`"))
-    spark.catalog.refreshTable(f"`{namespace}`.`{table}`")
+       .option("path", path).saveAsTable(written))
+    columns = ", ".join(f"`{key}`" for key in keys)
+    point_table(spark, namespace, table, path, schema=df.schema,
+                layout=f"CLUSTERED BY ({columns}) SORTED BY ({columns}) INTO {buckets} BUCKETS")
+    spark.sql(f"DROP TABLE {written}")
     return int(obs.get["rows"]) if obs is not None else None
 
 
@@ -162,8 +170,20 @@ def publish_snapshot(spark: SparkSession, tables: dict[str, DataFrame], namespac
     locations = {name: table_location(spark, namespace, name, version) for name in tables}
     with ThreadPoolExecutor(max_workers=WRITE_PARALLELISM) as pool:
         list(pool.map(lambda n: _write_version(tables[n], locations[n], False), tables))
-    for name, path in locations.items():
-        point_table(spark, namespace, name, path)
+    before = {name: current_location(spark, namespace, name) for name in tables
+              if spark.catalog.tableExists(f"`{namespace}`.`{name}`")}
+    moved = []
+    try:
+        for name, path in locations.items():
+            moved.append(name)
+            point_table(spark, namespace, name, path)
+    except Exception:
+        for name in moved:  # back to where each name pointed
+            if name in before:
+                point_table(spark, namespace, name, before[name])
+            else:
+                spark.sql(f"DROP TABLE IF EXISTS `{namespace}`.`{name}`")
+        raise
     return locations
 
 

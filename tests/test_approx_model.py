@@ -85,3 +85,19 @@ def test_leave_one_out_never_sees_own_rating(spark):
     assert got["t1"]["people_rating"] == 1.0 and got["t1"]["people_rated"] == 1
     assert got["t2"]["people_rating"] == 9.0
     assert got["t3"]["people_rating"] == 5.0 and got["t3"]["people"] == 1
+
+
+def test_unrated_titles_are_predicted_near_the_rated_mean(spark):
+    """Made-up titles whose ratings follow their votes, which unrated titles lack."""
+    import random
+    rnd = random.Random(5)
+    rows = []
+    for i in range(1500):
+        votes = rnd.randint(5, 100_000) if i % 5 else None
+        rows.append((f"t{i}", "movie", f"T{i}", 2000, 90, "Drama", votes and round(7 + votes / 50_000, 1), votes))
+    title = spark.createDataFrame(rows, "tconst STRING, titleType STRING, primaryTitle STRING, startYear BIGINT, "
+                                        "runtimeMinutes BIGINT, genres STRING, averageRating DOUBLE, numVotes BIGINT")
+    principals = spark.createDataFrame([(f"p{i}", f"t{i}") for i in range(1500)], "nconst STRING, tconst STRING")
+    features = rating_model.feature_frame(title, principals)
+    scored = rating_model.train(features).model.transform(features.where("averageRating is null"))
+    assert abs(scored.agg({"prediction": "avg"}).first()[0] - 8.0) < 0.2

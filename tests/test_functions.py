@@ -26,8 +26,9 @@ def test_missing_marker_becomes_zero_and_null_stays(spark):
     assert [r[0] for r in df.select(sentinel_to_long("y")).collect()] == [1994, 0, None]
 
 
-def test_other_text_fails_the_cast(spark):
-    df = spark.createDataFrame([("abc",)], "y STRING")
+@pytest.mark.parametrize("text", ["abc", " 1994 ", "-5", "+7", ""])
+def test_other_text_fails_the_cast(spark, text):
+    df = spark.createDataFrame([(text,)], "y STRING")
     with pytest.raises(PySparkException):
         df.select(sentinel_to_long("y")).collect()
 
