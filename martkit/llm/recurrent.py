@@ -115,7 +115,7 @@ class Network:
         g["read"][seen] = np.add.reduceat(into.reshape(-1, 3 * h)[order], first, axis=0)
         return g, last
 
-    def train(self, words: np.ndarray, streams: int = 64, steps: int = 16, rate: float = 0.004) -> None:
+    def train(self, words: np.ndarray, streams: int = 128, steps: int = 16, rate: float = 0.006) -> None:
         """Learn from documents end to end, each closed by word 0, by Adam over truncated windows.
 
         The words are read as parallel streams; the state goes on from window to
