@@ -70,6 +70,14 @@ def test_repeated_lines_keep_their_first_occurrence(spark):
     assert {r[0] for r in line_dedup.keep_new_text(docs).collect()} >= {1, 2, 5, 6}
 
 
+def test_lines_with_few_other_words_count_as_repeated(spark):
+    line = _words(400, 11)
+    near = [" ".join(line[:40 * i] + [f"new{'abcd'[i]}"] + line[40 * i + 1:]) for i in range(4)]
+    rows = [(i, f"{text}\n{' '.join(_words(20, 50 + i))}") for i, text in enumerate(near)] + [(9, " ".join(_words(400, 12)))]
+    got = {r["doc_id"]: r["n_removed"] for r in line_dedup.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {0: 0, 1: 1, 2: 1, 3: 1, 9: 0}
+
+
 def test_benchmark_passages_are_found_with_substitutions(spark):
     item = _words(40, 1)
     changed = [w if i % 12 else "other" for i, w in enumerate(item)]
