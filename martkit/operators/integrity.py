@@ -5,10 +5,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martkit.operators.joins import Hot, flag_referenced
+from martkit.operators.joins import flag_referenced
 
 
 def duplicate_keys(df: DataFrame, keys: Sequence[str], table: str) -> DataFrame:
@@ -30,18 +30,29 @@ def key_uniqueness(df: DataFrame, keys: Sequence[str], table: str) -> DataFrame:
                       (F.col("row_count") == F.col("distinct_keys")).alias("is_unique"))
 
 
-def orphan_counts(child: DataFrame, column: str, parent: DataFrame, parent_column: str, name: str,
-                  hot: Hot = None) -> DataFrame:
+def _rows_per_key(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
+    """(column, _rows, _ok) per distinct child value: its rows, and whether a parent has it.
+
+    Counting before the join leaves one row per value, however many rows hold it.
+    """
+    per_key = child.groupBy(column).agg(F.count(F.lit(1)).alias("_rows"))
+    return flag_referenced(per_key, column, parent, parent_column, "_ok")
+
+
+def _total(condition: Column | None = None) -> Column:
+    rows = F.col("_rows") if condition is None else F.when(condition, F.col("_rows"))
+    return F.coalesce(F.sum(rows), F.lit(0))
+
+
+def orphan_counts(child: DataFrame, column: str, parent: DataFrame, parent_column: str, name: str) -> DataFrame:
     """(relationship, child_rows, orphan_rows); a NULL child value is an orphan."""
-    flagged = flag_referenced(child.select(column), column, parent, parent_column, "_ok", hot)
-    return flagged.agg(F.count(F.lit(1)).alias("child_rows"),
-                       F.count_if(~F.col("_ok")).alias("orphan_rows")
-                       ).select(F.lit(name).alias("relationship"), "child_rows", "orphan_rows")
+    return _rows_per_key(child, column, parent, parent_column).agg(
+        _total().alias("child_rows"), _total(~F.col("_ok")).alias("orphan_rows")
+    ).select(F.lit(name).alias("relationship"), "child_rows", "orphan_rows")
 
 
 def violations(child: DataFrame, column: str, parent: DataFrame, parent_column: str, name: str) -> DataFrame:
     """(constraint_name, violations): non-NULL child values that equal no parent value."""
-    flagged = flag_referenced(child.select(column), column, parent, parent_column, "_ok")
     bad = F.col(column).isNotNull() & ~F.col("_ok")
-    return flagged.agg(F.count_if(bad).alias("violations")).select(
+    return _rows_per_key(child, column, parent, parent_column).agg(_total(bad).alias("violations")).select(
         F.lit(name).alias("constraint_name"), "violations")

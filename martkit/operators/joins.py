@@ -95,6 +95,17 @@ def flag_referenced(child: DataFrame, child_key: str, parent: DataFrame, parent_
     return joined.withColumn(flag, F.coalesce(F.col("_hit"), F.lit(False))).drop("_pk", "_hit")
 
 
+def flag_listed(child: DataFrame, child_key: str, keys: DataFrame, flag: str) -> DataFrame:
+    """Child rows with a boolean ``flag``: is the key in ``keys``, one column of distinct non-NULL keys?
+
+    ``keys`` should be a stored table: with nothing but a shuffle below the join,
+    adaptive execution splits the partitions of hot child keys by itself.
+    """
+    listed = keys.toDF("_pk").withColumn("_hit", F.lit(True))
+    joined = child.join(listed, child[child_key] == listed["_pk"], "left")
+    return joined.withColumn(flag, F.col("_hit").isNotNull()).drop("_pk", "_hit")
+
+
 def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Broadcast ``df`` only after checking it has at most ``max_rows`` rows.
 

@@ -20,7 +20,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from martkit.config import checkpoint_root
 from martkit.functions import sentinel_to_long
 from martkit.operators.dedupe import keep_one_per_key
-from martkit.operators.joins import HOT_SHARE, drop_referenced, flag_referenced, hot_keys
+from martkit.operators.joins import drop_referenced, flag_listed
 from martkit.sources.catalog import (
     WRITE_PARALLELISM,
     ensure_namespace,
@@ -201,27 +201,34 @@ class PruneResult:
     report: list[tuple[str, int, int]]
 
 
-def prune_orphans(children: dict[str, DataFrame], parents: dict[str, DataFrame],
-                  hot: dict[str, list] | None = None) -> PruneResult:
+def parent_keys(parents: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The distinct non-NULL keys of each parent, checkpointed: several steps read them."""
+    def keys(name: str) -> DataFrame:
+        key = _PARENT_KEY[name]
+        checkpoint_root(parents[name].sparkSession)
+        return parents[name].select(key).where(F.col(key).isNotNull()).distinct().checkpoint()
+
+    with ThreadPoolExecutor(max_workers=len(parents)) as pool:
+        return dict(zip(parents, pool.map(keys, parents)))
+
+
+def prune_orphans(children: dict[str, DataFrame], parents: dict[str, DataFrame]) -> PruneResult:
     """Write each child pruned over its references in order, counting as it writes.
 
-    A child's references become boolean flags from left joins against distinct
-    parent keys; the rows removed by each step are counted by an observation on
+    ``parents`` come from :func:`parent_keys`.  A child's references become boolean
+    flags from left joins against them; the rows removed by each step are counted by an observation on
     the write, so the report costs no extra pass.  NULL references are removed.
-    Children are independent, so their jobs run concurrently.  ``hot`` maps a
-    step to values known to be hot in its child column; those rows join by
-    broadcast instead of meeting in one shuffle partition.
+    Children are independent, so their jobs run concurrently.
     """
-    hot = hot or {}
 
     def prune(child_name: str) -> tuple[list[tuple[str, int, int]], DataFrame]:
         child = children[child_name]
         steps = [s for s in PRUNE_STEPS if s[1] == child_name]
         flagged = child
         flags = []
-        for i, (step, _, column, parent) in enumerate(steps):
+        for i, (_, _, column, parent) in enumerate(steps):
             flag = f"_ok{i}"
-            flagged = flag_referenced(flagged, column, parents[parent], _PARENT_KEY[parent], flag, hot.get(step))
+            flagged = flag_listed(flagged, column, parents[parent], flag)
             flags.append(F.col(flag))
         metrics = []
         for i in range(len(flags)):
@@ -248,9 +255,9 @@ def prune_orphans(children: dict[str, DataFrame], parents: dict[str, DataFrame],
 
 
 def assert_no_orphans(tables: dict[str, DataFrame], parents: dict[str, DataFrame]) -> None:
-    """Recheck every pruned reference in one job; raise if any orphan remains."""
+    """Recheck the distinct values of every pruned reference in one job; raise if any orphan remains."""
     checks = [
-        drop_referenced(tables[child], column, parents[parent], _PARENT_KEY[parent])
+        drop_referenced(tables[child].select(column).distinct(), column, parents[parent], _PARENT_KEY[parent])
         .agg(F.count(F.lit(1)).alias("n")).select(F.lit(step).alias("step"), "n")
         for step, child, column, parent in PRUNE_STEPS if child in tables
     ]
@@ -259,36 +266,17 @@ def assert_no_orphans(tables: dict[str, DataFrame], parents: dict[str, DataFrame
         raise AssertionError(f"orphans remain after pruning: {left}")
 
 
-#: Pruning steps whose child column has hot values (the archive credit, the longest series).
-SKEWED_STEPS = {"principals_nconst": ("title_principals", "nconst"), "episode_parent": ("title_episode", "parentTconst")}
-
-
-def hot_values(m: MovieSources) -> dict[str, list]:
-    """Hot values of the skewed steps, found once on the raw source columns."""
-    return {step: hot_keys(m.raw(table), column, HOT_SHARE) for step, (table, column) in SKEWED_STEPS.items()}
-
-
-def _parent_frames(spark: SparkSession, title: DataFrame, names: DataFrame, films: DataFrame) -> dict[str, DataFrame]:
-    """Distinct parent keys; the title keys are checkpointed because four steps read them."""
-    checkpoint_root(spark)
-    return {
-        "title": title.select("tconst").distinct().checkpoint(),
-        "names": names.select("nconst").distinct(),
-        "films": films.select("Title").distinct(),
-    }
-
-
 def prune_orphans_job(spark: SparkSession, root: str) -> DataFrame:
     """Prune principals, episode, akas and actresses; write them; report per step."""
     m = MovieSources(spark, root)
-    parents = _parent_frames(spark, m.title, m.raw("name_basics"), m.raw("bollywood_films"))
+    parents = parent_keys({"title": m.title, "names": m.raw("name_basics"), "films": m.raw("bollywood_films")})
     children = {
         "principals": m.principals,
         "episode": m.raw("title_episode"),
         "title_akas": m.raw("title_akas"),
         "bollywood_actress": m.raw("bollywood_actress"),
     }
-    result = prune_orphans(children, parents, hot_values(m))
+    result = prune_orphans(children, parents)
     assert_no_orphans(result.tables, parents)
     return spark.createDataFrame(result.report, PRUNE_SCHEMA)
 
@@ -316,18 +304,15 @@ def build_mart(spark: SparkSession, root: str) -> DataFrame:
             "name_basics": m.names, "bollywood": m.films, "bollywood_actors": m.raw("bollywood_actors"),
         }, MART, count=True)
         counts["title"] = title_rows.result()
-    parents = {
-        "title": read_written(spark, MART, "title").select("tconst"),
-        "names": read_written(spark, MART, "name_basics").select("nconst"),
-        "films": read_written(spark, MART, "bollywood").select("Title"),
-    }
+    parents = parent_keys({"title": read_written(spark, MART, "title"), "names": read_written(spark, MART, "name_basics"),
+                           "films": read_written(spark, MART, "bollywood")})
     children = {
         "principals": m.principals,
         "episode": m.raw("title_episode"),
         "title_akas": m.raw("title_akas"),
         "bollywood_actress": m.raw("bollywood_actress"),
     }
-    result = prune_orphans(children, parents, hot_values(m))
+    result = prune_orphans(children, parents)
     last_step = {child: step for step, child, _, _ in PRUNE_STEPS}
     remaining = {step: kept for step, _, kept in result.report}
     for name in children:

@@ -14,10 +14,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-def read_by_position(spark: SparkSession, path: str, ddl: str) -> DataFrame:
-    """Read a headed CSV (quoted, multi-line fields allowed) and bind it to ``ddl`` by position."""
+def read_by_position(spark: SparkSession, path: str, ddl: str, multi_line: bool = False) -> DataFrame:
+    """Read a headed CSV with quoted fields and bind it to ``ddl`` by position.
+
+    Set ``multi_line`` if fields hold line breaks; each file is then read by one
+    task, whereas large files are otherwise split among tasks.
+    """
     schema = StructType.fromDDL(ddl)
-    raw = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+    raw = (spark.read.option("header", True).option("multiLine", multi_line).option("escape", '"')
            .option("mode", "FAILFAST").csv(path))
     if len(raw.columns) != len(schema.fields):
         raise ValueError(f"{path}: {len(raw.columns)} columns, expected {len(schema.fields)}")

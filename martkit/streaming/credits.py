@@ -13,10 +13,12 @@ from martkit.streaming.upsert import drain
 def credits_stream_dedupe(spark: SparkSession, root: str) -> DataFrame:
     """One row per (nconst, tconst) with the number of raw rows holding it.
 
-    State is keyed by the pair, not by the person, so the archive-footage entity
-    that holds a tenth of all rows spreads over every state partition.
+    Rows are counted per pair, not per person, so a person with a large share of
+    all rows spreads over every partition.
     """
+    def count(batch: DataFrame) -> DataFrame:
+        return batch.groupBy("nconst", "tconst").agg(F.count(F.lit(1)).alias("credits"))
+
     feed = read_feed(spark, root, "title_principals", MOVIE_SOURCES["title_principals"])
-    counts = feed.groupBy("nconst", "tconst").agg(F.count(F.lit(1)).alias("credits"))
-    log = drain(spark, "credits_stream_dedupe", root, counts, ["nconst", "tconst"])
-    return log.current().select("nconst", "tconst", F.col("credits").cast("bigint"))
+    log = drain(spark, "credits_stream_dedupe", root, feed, count)
+    return log.combined(["nconst", "tconst"], F.sum("credits").alias("credits"))

@@ -1,24 +1,22 @@
-"""Upserting a streaming aggregation into a keyed table, exactly once.
+"""Keeping a keyed table current from a stream, exactly once and without streaming state.
 
-A streaming aggregation in ``update`` mode emits, per micro-batch, the new
-absolute value of every key it touched.  Each batch is written to its own
-``batch_id=<n>`` partition of an update log.  A batch that is replayed after a
+Each micro-batch is aggregated by itself, and its partial result per key is written
+to its own ``batch_id=<n>`` partition of a log.  Sums and maxima combine in any
+order, so reading the log with one more aggregation gives the value over all rows
+so far, however late some of them came.  A batch that is replayed after a
 failure finds its completed output and writes nothing; a write that died
 half-way left only Spark's hidden temporary files, so the replay writes a fresh
-attempt folder beside them.  Nothing is deleted.  Offsets and aggregation state
-live in the query's checkpoint, so a restart neither loses nor re-counts input.
-The current table is the latest logged value per key, which a partial
-aggregation computes without shuffling more than one row per key and partition.
+attempt folder beside them.  Nothing is deleted.  Offsets live in the query's
+checkpoint, so a restart neither loses nor re-counts input.
 """
 
 from __future__ import annotations
 
 import hashlib
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from martkit.config import output_root, stream_checkpoint
 
@@ -28,14 +26,12 @@ def feed_name(name: str, source: str) -> str:
     return f"{name}_{hashlib.sha1(source.encode('utf-8')).hexdigest()[:12]}"
 
 
-class UpdateLog:
-    """Per-batch update rows of a keyed table, under the output root."""
+class PartialLog:
+    """Partial results per key and micro-batch, under the output root."""
 
-    def __init__(self, spark: SparkSession, name: str, keys: Sequence[str]):
+    def __init__(self, spark: SparkSession, name: str):
         self.spark = spark
-        self.name = name
-        self.keys = list(keys)
-        self.path = f"{output_root(spark)}/streams/{name}/log"
+        self.path = f"{output_root(spark)}/streams/{name}/partials"
 
     def _fs_path(self, path: str):
         sc = self.spark.sparkContext
@@ -56,40 +52,25 @@ class UpdateLog:
         attempt = uuid.uuid4().hex[:12]
         batch.write.mode("errorifexists").parquet(f"{self.path}/batch_id={batch_id}/attempt={attempt}")
 
-    def exists(self) -> bool:
-        fs, path = self._fs_path(self.path)
-        return bool(fs.exists(path))
-
-    def current(self, schema: str | None = None) -> DataFrame:
-        """Latest logged row per key (the highest batch id wins)."""
-        if not self.exists():
-            if schema is None:
-                raise FileNotFoundError(self.path)
-            return self.spark.createDataFrame([], schema)
-        log = self.spark.read.parquet(self.path)
-        values = [c for c in log.columns if c not in self.keys and c not in ("batch_id", "attempt")]
-        latest = log.groupBy(*self.keys).agg(
-            F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
-        return latest.select(*self.keys, *[F.col("_v")[c].alias(c) for c in values])
-
-
-def run_upsert(updates: DataFrame, log: UpdateLog, checkpoint: str) -> None:
-    """Drain the feed into ``log`` and stop: every file present now is processed once."""
-    query = (updates.writeStream.outputMode("update")
-             .foreachBatch(log.write_batch)
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True)
-             .start())
-    query.awaitTermination()
+    def combined(self, keys: Sequence[str], *values: Column) -> DataFrame:
+        """One row per key over all batches; ``values`` aggregate the partial results."""
+        return self.spark.read.parquet(self.path).groupBy(*keys).agg(*values)
 
 
-def drain(spark: SparkSession, name: str, source: str, updates: DataFrame, keys: Sequence[str]) -> UpdateLog:
-    """Run one upsert stream for ``source`` under a name derived from it.
+def drain(spark: SparkSession, name: str, source: str, feed: DataFrame,
+          partial: Callable[[DataFrame], DataFrame]) -> PartialLog:
+    """Process every file that ``feed`` has now, log ``partial`` of each micro-batch, and stop.
 
-    The checkpoint name also covers the log's location, so offsets recorded for
-    one log are never replayed against another.
+    The stream runs under a name derived from ``source``.  The checkpoint name also
+    covers the log's location, so offsets recorded for one log are never replayed
+    against another.
     """
     full = feed_name(name, source)
-    log = UpdateLog(spark, full, keys)
-    run_upsert(updates, log, stream_checkpoint(spark, feed_name(full, log.path)))
+    log = PartialLog(spark, full)
+    query = (feed.writeStream
+             .foreachBatch(lambda batch, batch_id: log.write_batch(partial(batch), batch_id))
+             .option("checkpointLocation", stream_checkpoint(spark, feed_name(full, log.path)))
+             .trigger(availableNow=True)
+             .start())
+    query.awaitTermination()
     return log

@@ -112,7 +112,7 @@ def test_positional_csv_and_unquoted_tsv(spark, scratch):
     csv = os.path.join(folder, "apps.csv")
     with open(csv, "w") as f:
         f.write('Identifier,Name with spaces,Score\n1,"multi\nline",4.5\n2,,\n')
-    got = read_by_position(spark, csv, "id STRING, title STRING, rating DOUBLE").orderBy("id").collect()
+    got = read_by_position(spark, csv, "id STRING, title STRING, rating DOUBLE", multi_line=True).orderBy("id").collect()
     assert [tuple(r) for r in got] == [("1", "multi\nline", 4.5), ("2", None, None)]
     tsv = os.path.join(folder, "t.tsv")
     with open(tsv, "w") as f:
