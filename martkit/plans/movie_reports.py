@@ -18,7 +18,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from martkit.config import checkpoint_root
 from martkit.functions import MISSING
 from martkit.operators.joins import keep_referenced, sized_broadcast
-from martkit.plans.movie_exports import actor_names, actress_names, film_dates, genre_bridge, genre_dimension
+from martkit.plans.movie_exports import actor_names, actress_names, film_dates, genre_bridge, genre_dimension, genre_pairs
 from martkit.plans.movie_mart import MART, MovieSources, staging_buckets
 from martkit.sources.catalog import (
     WRITE_PARALLELISM,
@@ -540,3 +540,29 @@ def writer_director_overlap(spark: SparkSession, root: str) -> DataFrame:
     return (title.groupBy("titleType")
             .agg(F.count(F.lit(1)).alias("titles"), F.count_if(shared).alias("overlapping"))
             .orderBy(F.asc_nulls_first("titleType")))
+
+
+def credit_category_by_decade(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct credits of known people on known titles, per category and start decade.
+
+    Titles without a known start year form rows with a NULL decade.
+    """
+    m = MovieSources(spark, root)
+    credits = m.raw("title_principals").select("nconst", "tconst", "category").distinct()
+    credits = credits.join(m.raw("name_basics").select("nconst"), "nconst", "left_semi")
+    years = m.title.groupBy("tconst").agg(F.max("startYear").alias("startYear"))
+    decade = F.when(F.col("startYear") > 0, (F.floor(F.col("startYear") / 10) * 10).cast("bigint"))
+    return credits.join(years, "tconst").groupBy("category", decade.alias("decade")).agg(F.count(F.lit(1)).alias("credits"))
+
+
+def genre_pair_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
+    """How many titles list each two genres together.
+
+    Pairs are made within one title's short list, never between titles.
+    """
+    pairs = genre_pairs(MovieSources(spark, root).title)
+    lists = pairs.groupBy("tconst").agg(F.array_sort(F.collect_set("genre")).alias("genres"))
+    first = lists.select("genres", F.posexplode("genres").alias("place", "genre_a"))
+    later = F.slice("genres", F.col("place") + 2, F.size("genres"))
+    return (first.select("genre_a", F.explode(later).alias("genre_b"))
+            .groupBy("genre_a", "genre_b").agg(F.count(F.lit(1)).alias("titles")))
