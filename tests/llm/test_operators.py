@@ -78,6 +78,14 @@ def test_lines_with_few_other_words_count_as_repeated(spark):
     assert got == {0: 0, 1: 1, 2: 1, 3: 1, 9: 0}
 
 
+def test_long_lines_are_compared_over_their_whole_text(spark):
+    line = _words(17_000, 13)
+    other = line[12_000:] + line[:12_000]  # the same words, so the same SimHash
+    rows = [(1, " ".join(line)), (2, " ".join(other))]
+    got = {r["doc_id"]: r["n_removed"] for r in line_dedup.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: 0, 2: 0}
+
+
 def test_benchmark_passages_are_found_with_substitutions(spark):
     item = _words(40, 1)
     changed = [w if i % 12 else "other" for i, w in enumerate(item)]
