@@ -86,6 +86,13 @@ def test_long_lines_are_compared_over_their_whole_text(spark):
     assert got == {1: 0, 2: 0}
 
 
+def test_lines_with_other_numbers_are_other_lines(spark):
+    rows = [(1, "2019 12 45 88"), (2, "2018 97 31 22"), (3, "1 22 333 4 55 666 7 88 999"), (4, "9 11 222 3 44 555 6 77 888"), (5, "2019 12 45 88")]
+    rows += [(6 + i, f"{' '.join(_words(12, 15))} {year}") for i, year in enumerate((2019, 2024))]
+    got = {r["doc_id"]: r["n_removed"] for r in line_dedup.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: 0, 2: 0, 3: 0, 4: 0, 5: 1, 6: 0, 7: 1}
+
+
 def test_benchmark_passages_are_found_with_substitutions(spark):
     item = _words(40, 1)
     changed = [w if i % 12 else "other" for i, w in enumerate(item)]
