@@ -93,6 +93,13 @@ def test_lines_with_other_numbers_are_other_lines(spark):
     assert got == {1: 0, 2: 0, 3: 0, 4: 0, 5: 1, 6: 0, 7: 1}
 
 
+def test_documents_of_short_lines_and_scripts_without_spaces_stay(spark):
+    shared = "春眠不觉晓处处闻啼鸟夜来风雨声"
+    rows = [(1, "red door\noh my\nblue sea\noh my"), (2, f"花落知多少\n{shared}"), (3, f"白日依山尽\n{shared}\n谢谢"), (4, shared), (5, "谢谢\n黄河入海流")]
+    got = dict(line_dedup.keep_new_text(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+    assert got == {1: "red door\noh my\nblue sea", 2: rows[1][1], 3: "白日依山尽\n谢谢", 5: rows[4][1]}
+
+
 def test_benchmark_passages_are_found_with_substitutions(spark):
     item = _words(40, 1)
     changed = [w if i % 12 else "other" for i, w in enumerate(item)]
