@@ -1,8 +1,8 @@
-"""Training documents that repeat benchmark items, found by spaced seeds.
+"""Training documents that repeat benchmark items, found by seeds of a few words.
 
-A seed is a hash of some of the words in a short window: a mask says which positions
-count.  Two passages that differ in a few words still share seeds whose mask skips
-those words.  Seeds of benchmark items are looked up at every position of every
+A seed is a hash of words side by side.  If four in five words of two passages agree,
+the differences cannot break all agreement into pieces shorter than a seed, so every
+overlap has one.  Seeds of benchmark items are looked up at every position of every
 document; each hit puts item and document side by side, and the overlap around it is
 verified word by word, allowing substitutions.
 
@@ -22,14 +22,10 @@ from pyspark.sql import DataFrame, functions as F
 from martkit.llm.bytetext import mix, words
 from martkit.llm.scratch import small
 
-#: Masks over windows of words; 1: the position counts.
-MASKS = ("11111111", "110110110111", "1101000110010111")
 #: An overlap is long enough from this many words on, or if it is the whole item.
 MIN_WORDS = 20
-#: An item of fewer words than this, such as a phrase, is not searched for.
-MIN_ITEM = 8
-#: Part of an overlap's words that must agree.
-MIN_SAME = 0.8
+#: Of so many words of an overlap, one may differ.
+ONE_IN = 5
 #: Characters of benchmark text in one block.
 BLOCK_CHARS = 8 << 20
 
@@ -44,45 +40,60 @@ class Items:
     seed: np.ndarray
     place: np.ndarray
     coarse: np.ndarray
+    widths: list[int]
 
 
-def _seeds(word: np.ndarray, mask: str) -> np.ndarray:
-    """Hash of the counting words of the window at every position that has one."""
-    n = max(0, len(word) - len(mask) + 1)
-    out = np.full(n, int(mask, 2), np.uint64)
-    for i, counts in enumerate(mask):
-        if counts == "1":
-            out = out * np.uint64(0xD1342543DE82EF95) + word[i : i + n]
+def _seeds(word: np.ndarray, width: int) -> np.ndarray:
+    """Hash of the ``width`` words from every position that has as many."""
+    n = max(0, len(word) - width + 1)
+    out = np.full(n, width, np.uint64)
+    for i in range(width):
+        out = out * np.uint64(0xD1342543DE82EF95) + word[i : i + n]
     return mix(out)
 
 
+def _sure_width(size: np.ndarray) -> np.ndarray:
+    """Words side by side that agree in any overlap with an item of ``size`` words."""
+    size = np.minimum(size, MIN_WORDS)
+    differ = size // ONE_IN
+    return -(-(size - differ) // (differ + 1))
+
+
 def prepare(ids: pa.Array, texts: pa.Array) -> Items:
     found = words(texts)
-    text, seed, place = found.text_index(), [], []
-    size = np.diff(found.of)
-    for mask in MASKS:
-        own = _seeds(found.hash, mask)
+    text, seed, place = found.text_index(), [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    width = _sure_width(np.diff(found.of))
+    widths = np.unique(width[width > 0]).tolist()
+    for w in widths:
+        own = _seeds(found.hash, w)
         at = np.arange(len(own))
-        within = (text[at] == text[at + len(mask) - 1]) & (size[text[at]] >= MIN_ITEM) if len(own) else np.zeros(0, bool)
+        within = (text[at] == text[at + w - 1]) & (width[text[at]] == w)
         seed.append(own[within])
         place.append(at[within])
     seed, place = np.concatenate(seed), np.concatenate(place)
     order = np.argsort(seed, kind="stable")
     coarse = np.zeros(1 << 22, bool)
     coarse[seed >> np.uint64(42)] = True
-    return Items(ids.cast(pa.int64()), found.hash, found.of, seed[order], place[order], coarse)
+    return Items(ids.cast(pa.int64()), found.hash, found.of, seed[order], place[order], coarse, widths)
 
 
-def _best_run(same: np.ndarray) -> tuple[int, int, int]:
-    """Start, end and agreeing words of the run in which agreement outweighs difference the most.
+def _overlap(same: np.ndarray, least: int) -> tuple[int, int, int] | None:
+    """Start, end and agreeing words of a run of at least ``least`` words with few enough differences.
 
-    A difference weighs as much as the agreements that MIN_SAME asks for beside it.
+    That is the run in which agreement outweighs difference the most, a difference
+    weighing as much as the agreements asked for beside it.  If it is too short, the
+    longest run of all counts, whose ends may differ.
     """
-    score = np.concatenate([[0.0], np.cumsum(np.where(same, 1.0, -MIN_SAME / (1 - MIN_SAME)))])
+    score = np.concatenate([[0], np.cumsum(np.where(same, 1, 1 - ONE_IN))])
     low = np.minimum.accumulate(score)
     end = int(np.argmax(score - low))
     start = int(np.flatnonzero(score[: end + 1] == low[end])[-1])
-    return start, end, int(same[start:end].sum())
+    if end - start < least:
+        # for each end, the earliest start from which the score does not fall
+        starts = np.searchsorted(-low, -score)
+        end = int(np.argmax(np.arange(len(score)) - starts))
+        start = int(starts[end])
+    return (start, end, int(same[start:end].sum())) if end - start >= least else None
 
 
 def overlaps(texts: pa.Array, items: Items) -> list[tuple[int, int, int, int, int, int]]:
@@ -93,11 +104,11 @@ def overlaps(texts: pa.Array, items: Items) -> list[tuple[int, int, int, int, in
     found = words(texts)
     text = found.text_index()
     item_of = np.searchsorted(items.of, np.arange(len(items.word)), "right") - 1
-    cells = []
-    for mask in MASKS:
-        seed = _seeds(found.hash, mask)
+    cells = [np.zeros((0, 3), np.int64)]
+    for width in items.widths:
+        seed = _seeds(found.hash, width)
         at = np.flatnonzero(items.coarse[seed >> np.uint64(42)])
-        at = at[text[at] == text[at + len(mask) - 1]]
+        at = at[text[at] == text[at + width - 1]]
         low, high = (np.searchsorted(items.seed, seed[at], side) for side in ("left", "right"))
         count = high - low
         here = np.repeat(at, count)
@@ -107,8 +118,8 @@ def overlaps(texts: pa.Array, items: Items) -> list[tuple[int, int, int, int, in
     for t, i, shift in np.unique(np.concatenate(cells), axis=0).tolist():
         a = max(items.of[i], found.of[t] - shift)
         b = min(items.of[i + 1], found.of[t + 1] - shift)
-        start, end, same = _best_run(items.word[a:b] == found.hash[a + shift : b + shift])
-        if end - start >= min(MIN_WORDS, items.of[i + 1] - items.of[i]) and same >= MIN_SAME * (end - start):
+        if run := _overlap(items.word[a:b] == found.hash[a + shift : b + shift], min(MIN_WORDS, items.of[i + 1] - items.of[i])):
+            start, end, same = run
             row = (end - start, same, -int(a + shift + start - found.of[t]), -int(a + start - items.of[i]))
             best[t, i] = max(best.get((t, i), row), row)
     return [(t, i, -row[2], -row[3], row[0], row[1]) for (t, i), row in sorted(best.items())]
@@ -130,8 +141,8 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     An overlap has at least 20 words, or the whole of a shorter item, of which four in
     five agree place by place; letter case (A-Z) does not matter.  Columns: doc_id,
     item_id, doc_word and item_word (where it begins), n_words, n_same.  NULL and
-    wordless texts overlap with nothing, nor do items of fewer than eight words.  Rows that
-    share an id are searched and reported each.
+    wordless texts overlap with nothing.  An item of one to four words is in every document
+    that has just these words in a row.  Rows that share an id are searched and reported each.
     """
     schema = "doc_id long, item_id long, doc_word long, item_word long, n_words long, n_same long"
     spark, found = docs.sparkSession, None

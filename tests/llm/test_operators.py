@@ -9,6 +9,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -112,6 +113,19 @@ def test_benchmark_passages_are_found_with_substitutions(spark):
     assert decontaminate.benchmark_overlaps(docs, items.limit(0)).count() == 0
 
 
+def test_passages_with_a_fifth_of_other_words_are_found_wherever_these_stand():
+    rnd = random.Random(5)
+    for size in (3, 5, 7, 10, 15, 20, 30, 50):
+        item, texts = _words(size, size), []
+        for k in range(40):
+            changed = set(rnd.sample(range(size), size // 5))
+            texts.append(" ".join(["before"] * (k % 3) + ["other" if i in changed else w for i, w in enumerate(item)] + ["after"] * (k % 2)))
+        items = decontaminate.prepare(pa.array([1]), pa.array([" ".join(item)]))
+        assert [row[0] for row in decontaminate.overlaps(pa.array(texts), items)] == list(range(40))
+        more = [" ".join("other" if i % 3 == 1 else w for i, w in enumerate(item))]
+        assert not decontaminate.overlaps(pa.array(more), items)
+
+
 def test_tokens_files_and_packing_are_exact(spark, docs, scratch):
     odd = ["", " ", "a  b\n\nc's <|endoftext|> x", "é … 7,5!\tÜber  x", "word.Next,word 'tis"]
     for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
