@@ -8,8 +8,8 @@ text has a probability, and no vocabulary that grows with the corpus has to fit
 anywhere: counts of rare words meet the documents in a join.
 
 The network learns in rounds.  In each, every partition trains on its share of the
-documents from the same weights, and the results are averaged; the documents read
-are a fixed part of the corpus and so grow with it.
+documents from the same weights, and the results are averaged.  The rounds share the
+corpus between them, so that every document is learned from once.
 """
 
 from __future__ import annotations
@@ -27,8 +27,8 @@ from martkit.llm.scratch import in_batches, saved, small
 
 #: Classes with a softmax, other classes of frequent words, and words known to every task.
 FULL_CLASSES, BANDS, FREQUENT = 32, 7, 1 << 16
-#: Training rounds, and the part of the documents read in each.
-ROUNDS, PART = 4, 16
+#: Training rounds; each reads another part of the documents.
+ROUNDS = 16
 #: Hash that stands for the end of a document.
 END = np.uint64(0x0DDC0FFEE0DDF00D)
 
@@ -95,8 +95,8 @@ def _new_network() -> Network:
     return Network(FULL_CLASSES, BANDS + 1)
 
 
-def train(docs: DataFrame, vocabulary: Vocabulary, rounds: int = ROUNDS, part: int = PART) -> bytes:
-    """Weights of a network after ``rounds`` passes, each over another one in ``part`` of ``docs`` (doc_id, text)."""
+def train(docs: DataFrame, vocabulary: Vocabulary, rounds: int = ROUNDS) -> bytes:
+    """Weights of a network after one pass over ``docs`` (doc_id, text), in as many parts as ``rounds``."""
     network = _new_network()
     network.start_from(vocabulary.class_counts())
     weights = network.packed()
@@ -121,7 +121,7 @@ def train(docs: DataFrame, vocabulary: Vocabulary, rounds: int = ROUNDS, part: i
             if n:
                 yield pa.RecordBatch.from_arrays([pa.array([own.packed()]), pa.array([n])], names=["weights", "tokens"])
 
-        turn = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(part)) == k % part).select("text")
+        turn = docs.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(rounds)) == k).select("text")
         trained = turn.mapInArrow(learn, "weights binary, tokens long").repartition(16).mapInArrow(average, "weights binary, tokens long")
         rows = [pa.RecordBatch.from_pydict(x) for x in [trained.toArrow().to_pydict()] if x["tokens"]]
         for batch in average(iter(rows)):

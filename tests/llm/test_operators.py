@@ -209,3 +209,11 @@ def test_likelihood_counts_and_beats_word_counts(spark):
     assert got[901]["base_score"] == pytest.approx(np.log10(sum(not r[2] for r in rows) + 1) - 3 * np.log10(got[900]["train_tokens"] + 5 + 1))
     held = [r for r in got.values() if r["held_out"] and r["doc_id"] < 900]
     assert sum(r["score"] for r in held) > sum(r["base_score"] for r in held)
+
+
+def test_word_order_is_learned_from_documents_without_id_too(spark):
+    rnd = random.Random(3)
+    rows = [(None, " ".join(rnd.choice([["a", "b"], ["c", "d"]][i % 2]) for _ in range(200)), False) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean").coalesce(1)
+    got = language_model.log_likelihood(docs, docs).groupBy().sum("score", "base_score").first()
+    assert got[0] > 0.9 * got[1], got[0] / got[1]
