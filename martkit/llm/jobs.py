@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from martkit.llm import decontaminate, language, language_model, line_dedup, metric_search, ngram_join, packing, token_files, toxicity
+from martkit.llm import decontaminate, language, language_model, line_dedup, merkle, metric_search, ngram_join, packing, token_files, toxicity
 from martkit.llm.scratch import fold, held_out, scratch_path
 from martkit.llm.tokens import read_tokenizer
 
@@ -78,3 +78,13 @@ def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def benchmark_overlaps(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Documents that repeat benchmark items, and where."""
     return decontaminate.benchmark_overlaps(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"))
+
+
+def dataset_manifest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Merkle proof of every document, and the root that results if one document in seven had another n_chars."""
+    docs = _table(spark, sf_dir, "documents")
+    other = F.when(fold("doc_id", 7) == 0, merkle.digest_of("doc_id", "source", "lang", F.col("n_chars") + 1, "text"))
+    leaves = docs.select(F.col("lang").alias("team"), F.col("doc_id").alias("key"), merkle.digest_of("doc_id", "source", "lang", "n_chars", "text").alias("leaf"), other.alias("replaced"))
+    return merkle.manifest(leaves).select(
+        F.col("key").alias("doc_id"), "leaf", "subroot", "root", F.sha2("proof", 256).alias("proof_sha256"),
+        F.col("folded").alias("folded_root"), (F.col("folded") == F.col("root")).alias("verified"))
