@@ -8,9 +8,9 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from martkit.llm import decontaminate, language, language_model, line_dedup, merkle, metric_search, ngram_join, packing, token_files, toxicity
+from martkit.llm import decontaminate, language, language_model, line_dedup, merkle, metric_search, ngram_join, packing, secret_scan, token_files, toxicity
 from martkit.llm.scratch import fold, held_out, scratch_path
 from martkit.llm.tokens import read_tokenizer
 
@@ -88,3 +88,17 @@ def dataset_manifest(spark: SparkSession, sf_dir: str) -> DataFrame:
     return merkle.manifest(leaves).select(
         F.col("key").alias("doc_id"), "leaf", "subroot", "root", F.sha2("proof", 256).alias("proof_sha256"),
         F.col("folded").alias("folded_root"), (F.col("folded") == F.col("root")).alias("verified"))
+
+
+def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Credentials in every document: how many of the three most common kinds, and where all of them stand."""
+    common = ("assign", "access", "hex")
+    found = secret_scan.find_secrets(_table(spark, sf_dir, "documents"), ["doc_id"])
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return found.select(
+        "doc_id",
+        *[F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in common],
+        F.sha2(listed(F.filter("secrets", lambda s: s["kind"].isin(*common))), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"))
