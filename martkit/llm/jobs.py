@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from martkit.llm import decontaminate, language, language_model, line_dedup, merkle, metric_search, ngram_join, packing, secret_scan, token_files, toxicity
+from martkit.llm import collocations, decontaminate, language, language_model, line_dedup, merkle, metric_search, ngram_join, packing, secret_scan, token_files, toxicity
 from martkit.llm.scratch import fold, held_out, scratch_path
 from martkit.llm.tokens import read_tokenizer
 
@@ -102,3 +102,9 @@ def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
         *[F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in common],
         F.sha2(listed(F.filter("secrets", lambda s: s["kind"].isin(*common))), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"))
+
+
+def language_phrases(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 2000 strongest phrases of two or three words in each language."""
+    docs = _table(spark, sf_dir, "documents").select(F.coalesce("lang", F.lit("und")).alias("team"), "text")
+    return collocations.top_collocations(docs, 2000, longest=3, least=10, inside=50).select(F.col("team").alias("lang"), "rank", "phrase", "a", "l", "r", "n", "score")
