@@ -19,11 +19,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from martkit.llm.scratch import saved, small
+from martkit.operators.joins import sized_broadcast
 
 #: One word in so many triggers a cut.
 PERIOD = 16
 #: Distinct phrases that a task counts before it hands them on.
-HELD = 1 << 18
+HELD = 1 << 20
 _BREAKS = re.compile(rb"[.,;:!?\n-\r]+")
 
 
@@ -58,38 +59,73 @@ def _parse(docs: DataFrame, longest: int) -> DataFrame:
     return docs.mapInArrow(parse, "team string, chunk string, own int, times long").groupBy("team", "chunk", "own").agg(F.sum("times").alias("times"))
 
 
-def count_phrases(docs: DataFrame, longest: int) -> DataFrame:
-    """How often every phrase of up to ``longest`` words occurs in the texts of each team.
+def _seed(team: str) -> int:
+    """What the checksums of a team's phrases start from."""
+    return crc32(team.encode() + b" ")
 
-    ``docs`` has the columns team and text.  Returned: team, phrase, size (its words) and
-    times.  A row of size 0 and an empty phrase has the number of all words of the team.
+
+def _bitmap(phrases: DataFrame) -> bytes:
+    """2**27 bits, whatever the number of phrases; each phrase sets the bit that its checksum names.
+
+    Where phrases share bits, some are taken for known that are not; their counts then decide.
     """
+    bit = F.shiftright(F.crc32(F.concat_ws(" ", "team", "phrase").cast("binary")), 5) + 1  # Spark counts bits from 1
+    parts = phrases.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+    bits = bytearray(1 << 24)
+    for part, found in parts.collect():  # at most 4096 rows of 4 kB
+        bits[(part - 1) * len(found) : part * len(found)] = found
+    return bytes(bits)
+
+
+def _count_size(dictionary: DataFrame, size: int, known: bytes | None) -> DataFrame:
+    """Occurrences of every phrase of ``size`` words whose two parts of one word less are ``known``."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: defaultdict = defaultdict(lambda: [defaultdict(int) for _ in range(longest + 1)])
-        held = 0
+        found: defaultdict = defaultdict(lambda: defaultdict(int))
         for batch in batches:
             for team, chunk, own, times in zip(batch["team"].to_pylist(), batch["chunk"].cast(pa.binary()).to_pylist(), batch["own"].to_pylist(), batch["times"].to_pylist()):
-                sizes, words = found[team], chunk.split(b" ")
-                sizes[0][b""] += own * times
-                for size in range(1, longest + 1):
-                    counts = sizes[size]
-                    for first in range(min(own, len(words) - size + 1)):
-                        counts[b" ".join(words[first : first + size])] += times
-                held += own * longest
-                if held > HELD:
-                    yield from tables(found)
-                    found.clear()
-                    held = 0
+                words, counts = chunk.split(b" "), found[team]
+                if known is None:
+                    for word in words[:own]:
+                        counts[word] += times
+                    continue
+                begins = min(own, len(words) - size + 1)
+                parts = words if size == 2 else [b" ".join(words[first : first + size - 1]) for first in range(begins + 1)]
+                seed, before = _seed(team), 0
+                for last, part in enumerate(parts[: begins + 1], size - 1):
+                    bit = crc32(part, seed) >> 5
+                    now = known[bit >> 3] >> (bit & 7) & 1
+                    if now and before:
+                        counts[b" ".join(words[last - size : last])] += times
+                    before = now
+            if sum(map(len, found.values())) > HELD:
+                yield from tables(found)
+                found.clear()
         yield from tables(found)
 
     def tables(found: dict) -> Iterator[pa.RecordBatch]:
-        for team, sizes in found.items():
-            for size, counts in enumerate(sizes):
-                if counts:
-                    n = len(counts)
-                    yield pa.RecordBatch.from_arrays([pa.array([team] * n), pa.array(counts, pa.binary()).cast(pa.string()), pa.array([size] * n, pa.int32()), pa.array(counts.values(), pa.int64())], names=["team", "phrase", "size", "times"])
+        for team, counts in found.items():
+            if counts:
+                yield pa.RecordBatch.from_arrays([pa.array([team] * len(counts)), pa.array(counts, pa.binary()).cast(pa.string()), pa.array(counts.values(), pa.int64())], names=["team", "phrase", "times"])
+
+    return dictionary.mapInArrow(count, "team string, phrase string, times long").groupBy("team", "phrase").agg(F.sum("times").alias("times"))
 
-    return _parse(docs, longest).mapInArrow(count, "team string, phrase string, size int, times long").groupBy("team", "phrase", "size").agg(F.sum("times").alias("times"))
+
+def count_phrases(docs: DataFrame, longest: int, least: int = 1) -> DataFrame:
+    """Phrases of up to ``longest`` words that occur at least ``least`` times in the texts of a team.
+
+    ``docs`` has the columns team and text.  Returned: team, phrase, size (its words) and
+    times.  A row of size 0 and an empty phrase has the number of all words of the team.
+
+    Phrases are counted size by size, because a phrase can only be frequent if its parts are.
+    """
+    dictionary = saved(_parse(docs, longest), "chunks")
+    found = dictionary.groupBy("team").agg(F.sum(F.col("own") * F.col("times")).alias("times")).select("team", F.lit("").alias("phrase"), F.lit(0).alias("size"), "times")
+    known = None
+    for size in range(1, longest + 1):
+        counted = saved(_count_size(dictionary, size, known).where(F.col("times") >= least), "phrases")
+        found = found.unionByName(counted.withColumn("size", F.lit(size)))
+        known = _bitmap(counted) if size < longest else None
+    return found
 
 
 def _words(words: Column, first: Column | int, size: Column | int) -> Column:
@@ -108,7 +144,7 @@ def collocations(docs: DataFrame, longest: int = 3, least: int = 10, inside: int
     NULL and empty texts have no phrases; a NULL team is left out.  Numbers are exact up to
     10**15 occurrences.
     """
-    counts = saved(count_phrases(docs.where("team IS NOT NULL").select("team", "text"), longest).where((F.col("times") >= least) | (F.col("size") == 0)), "phrases")
+    counts = saved(count_phrases(docs.where("team IS NOT NULL").select("team", "text"), longest, least), "counts")
     part = counts.where("size > 0").select("team", "phrase", "times")
     found = counts.where("size > 1").withColumn("words", F.split("phrase", " "))
 
@@ -123,7 +159,7 @@ def collocations(docs: DataFrame, longest: int = 3, least: int = 10, inside: int
     longer = longer.select("team", "times", "words", "short", F.explode(F.sequence(F.lit(1), F.col("size") - F.col("short") + 1)).alias("first"))
     longer = longer.groupBy("team", _words(F.col("words"), F.col("first"), F.col("short")).alias("phrase")).agg(F.max("times").alias("longer"))
     best = best.join(longer, ["team", "phrase"], "left").where(F.coalesce(100 * F.col("longer") < inside * F.col("a"), F.lit(True)))
-    words = counts.where("size = 0").select("team", F.col("times").alias("n"))
+    words = sized_broadcast(counts.where("size = 0").select("team", F.col("times").alias("n")))
     return best.join(words, "team").select("team", "phrase", "a", "best.l", "best.r", "n", "best.score")
 
 
