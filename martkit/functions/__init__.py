@@ -11,6 +11,7 @@ from martkit.functions.cleaning import (
     first_and_last_name,
     first_and_second_name,
     list_tokens,
+    match_text,
     month_number,
     release_date,
     sentinel_to_long,
@@ -18,5 +19,5 @@ from martkit.functions.cleaning import (
 
 __all__ = [
     "MISSING", "content_key", "day_ordinal", "first_and_last_name", "first_and_second_name",
-    "list_tokens", "month_number", "release_date", "sentinel_to_long",
+    "list_tokens", "match_text", "month_number", "release_date", "sentinel_to_long",
 ]

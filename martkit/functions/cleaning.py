@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -88,3 +90,29 @@ def list_tokens(packed: str | Column, sep: str = ",") -> Column:
 def content_key(value: str | Column) -> Column:
     """Lowercase hex SHA-1 of the value's UTF-8 bytes: a stable content-hash key."""
     return F.sha1(F.encode(_col(value), "UTF-8"))
+
+
+def _plain_letters() -> tuple[str, str]:
+    """Lower-case letters with a mark, and beside each the letter that its Unicode name puts the mark on."""
+    marked, plain = [], []
+    for code in range(0xC0, 0x2000):
+        name, mark, _ = unicodedata.name(chr(code), "").partition(" WITH ")
+        if mark and "SMALL LETTER" in name:
+            try:
+                plain.append(unicodedata.lookup(name))
+                marked.append(chr(code))
+            except KeyError:  # no letter without the mark exists
+                continue
+    return "".join(marked), "".join(plain)
+
+
+def match_text(c: str | Column) -> Column:
+    """Text reduced to what people mean by the same name.
+
+    Case and marks on letters are gone (é and ø become e and o), and every run of
+    characters other than letters and digits is one space, none at the ends.
+    """
+    marked, plain = _plain_letters()
+    lower = F.replace(F.lower(_col(c)), F.lit("ß"), F.lit("ss"))  # upper case writes it SS
+    letters = F.regexp_replace(F.translate(lower, marked, plain), r"\p{M}+", "")
+    return F.trim(F.regexp_replace(letters, r"[^\p{L}\p{Nd}]+", " "))

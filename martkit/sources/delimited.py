@@ -3,6 +3,9 @@
 Headed CSV files are bound to a table's columns by position, not by header
 text, so a file whose header is misspelled or renamed still loads into the
 right columns; values are then cast to the declared types.
+
+Files that nobody has declared describe themselves: names come from the header, and
+types from all values of a column, by rules that do not depend on Spark's own guesses.
 """
 
 from __future__ import annotations
@@ -46,6 +49,55 @@ def clean_names(columns: list[str]) -> list[str]:
 
 
 def read_inferred_text(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
-    """Read a headed delimited file, inferring types and cleaning the header names."""
+    """Read a headed delimited file without quoted line breaks, with clean names and the types that Spark guesses."""
     df = spark.read.option("header", True).option("sep", sep).option("inferSchema", True).csv(path)
     return df.toDF(*clean_names(df.columns))
+
+
+#: Texts that count as whole numbers and as numbers.
+WHOLE = r"\A[+-]?[0-9]+\z"
+NUMBER = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+
+
+def unique_names(columns: list[str]) -> list[str]:
+    """Clean names, told apart by a number where two differ in nothing else than case."""
+    found: list[str] = []
+    for name in clean_names(columns):
+        taken, new, n = {f.lower() for f in found}, name, 2
+        while new.lower() in taken:
+            new, n = f"{name}_{n}", n + 1
+        found.append(new)
+    return found
+
+
+def read_texts(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
+    """Every field of headed CSV files as text, unchanged; an empty field is NULL.
+
+    Quoted fields may hold separators, line breaks and doubled quotes.  Each file is read by
+    one task, because only a reader that starts at its beginning knows which quotes are open.
+    """
+    raw = (spark.read.option("header", True).option("sep", sep).option("multiLine", True).option("escape", '"')
+           .option("lineSep", "\n").option("mode", "FAILFAST").csv(path))
+    raw = raw.toDF(*unique_names(raw.columns))
+    return raw.select(*[F.nullif(F.col(c), F.lit("")).alias(c) for c in raw.columns])
+
+
+def infer_types(texts: DataFrame) -> dict[str, str]:
+    """Type of each column from all its values, in one aggregate.
+
+    Only whole numbers make a BIGINT, only numbers a DOUBLE (also whole ones beyond 64
+    bits); anything else is a STRING, dates and columns without a value included.
+    """
+    checks = []
+    for i, c in enumerate(texts.columns):
+        value = F.col(c)
+        whole = F.when(value.isNotNull(), value.rlike(WHOLE) & value.try_cast("bigint").isNotNull())
+        checks += [F.bool_and(whole).alias(f"w{i}"), F.bool_and(value.rlike(NUMBER)).alias(f"n{i}")]
+    found = texts.agg(*checks).first()
+    return {c: "bigint" if found[f"w{i}"] else "double" if found[f"n{i}"] else "string" for i, c in enumerate(texts.columns)}
+
+
+def read_self_described(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
+    """Headed CSV files as a table, with names and types taken from the files."""
+    texts = read_texts(spark, path, sep)
+    return texts.select(*[F.col(c).cast(kind).alias(c) for c, kind in infer_types(texts).items()])
