@@ -18,7 +18,7 @@ import pyarrow.compute
 from pyspark.sql import DataFrame, functions as F, types as T
 
 from martkit.llm.bytetext import LETTERS, LOWER, raw
-from martkit.llm.scratch import in_batches
+from martkit.llm.scratch import in_batches, small
 
 #: Languages by family, as ISO 639-1 codes; one that is not listed is a family of its own.
 FAMILIES = {
@@ -168,9 +168,24 @@ def identify(docs: DataFrame, model: Model | None, keep: list[str]) -> DataFrame
     return in_batches(docs.select(*dict.fromkeys([*keep, "text"])), label, schema)
 
 
-def with_language(docs: DataFrame, model: Model | None) -> DataFrame:
-    """``docs``, all columns, without the texts that :func:`identify` calls ``und``."""
-    def known(batch: pa.RecordBatch) -> pa.RecordBatch:
-        return batch.filter(pa.compute.not_equal(_label(model, batch["text"])[0], UNKNOWN))
+#: Certainty below which a text is not kept as one in a known language: the machines then speak against their own choice.
+CERTAIN = 0.4
 
-    return in_batches(docs, known, docs.schema)
+
+def with_language(docs: DataFrame, model: Model | None, least: float = CERTAIN) -> DataFrame:
+    """``docs``, all columns, without the texts that :func:`identify` calls ``und`` or is less certain of than ``least``.
+
+    A text in a language that nothing was learned of may still pass for a known one.
+    Without a model, as when no document has a label, every text with a letter stays.
+    Only texts travel to Python; the other columns wait on the Spark side.
+    """
+    lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+    if not model:
+        return docs.where(lettered)
+
+    @F.arrow_udf("boolean")
+    def known(texts: pa.Array) -> pa.Array:
+        parts = small([pa.RecordBatch.from_arrays([texts], names=["text"])])
+        return pa.concat_arrays([pa.array(model.predict(part["text"])[1] >= least) for part in parts] or [pa.array([], pa.bool_())])
+
+    return docs.where(lettered).where(known("text"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import uuid
 from collections.abc import Callable, Iterator
 
@@ -46,6 +47,19 @@ def small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             high = max(low + 1, int(np.searchsorted(ends, before + AT_ONCE, "right")))
             yield batch.slice(low, high - low)
             low = high
+    give_back()
+
+
+def give_back() -> None:
+    """Return memory that is free to the system.
+
+    Spark keeps a Python worker for the tasks of later stages, which would otherwise run
+    beside what the allocators still hold from this one.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # the GNU C library has it
+    if trim:
+        trim(0)
 
 
 def in_batches(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:

@@ -117,11 +117,15 @@ def _fit_linear(owner: np.ndarray, at: np.ndarray, n_terms: int, target: np.ndar
 
 
 def fit(docs: DataFrame, labels: DataFrame, sample: tuple[int, int, int] = SAMPLE) -> Model:
-    """Learn from ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic), on samples of about the given sizes."""
+    """Learn from ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic), on samples of about the given sizes.
+
+    Without a toxic text to learn from, the model takes every text for clean.
+    """
     labels = labels.where("toxic is not null and doc_id is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     counts = {r[0]: r[1] for r in labels.groupBy("toxic").count().collect()}
+    nothing = Model(np.zeros(0, np.uint64), np.zeros(0), -30.0)
     if not counts.get(1):
-        return Model(np.zeros(0, np.uint64), np.zeros(0), -30.0)
+        return nothing
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / (1 << 20)
     rate = F.when(F.col("toxic") == 1, sample[0] / counts[1]).otherwise(sample[1] / max(1, counts.get(0, 0)))
     chosen = labels.where(draw < rate).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
@@ -149,6 +153,8 @@ def fit(docs: DataFrame, labels: DataFrame, sample: tuple[int, int, int] = SAMPL
             seen.add(copy)
             known.append(label)
             held.append(own)
+    if 1 not in known:
+        return nothing
     known = np.array(known)
     sizes = np.array([len(x) for x in held])
     term, at = np.unique(np.concatenate(held), return_inverse=True)
