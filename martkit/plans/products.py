@@ -14,7 +14,8 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from martkit.operators.changes import delete_where, upsert_rows
 from martkit.operators.dedupe import keep_one_per_key
-from martkit.sources.catalog import publish_snapshot, read_written
+from martkit.operators.history import version_history
+from martkit.sources.catalog import publish_snapshot, read_written, write_table
 from martkit.sources.tables import FOOD_PRODUCTS, Sources
 
 COLLECTION = "products"
@@ -115,3 +116,12 @@ def product_insert_remove(spark: SparkSession, root: str, document: dict | None
 def _stage_counts(collection: DataFrame, doc_id: str) -> tuple[int, int]:
     got = collection.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("_id") == doc_id).alias("m")).first()
     return int(got["n"]), int(got["m"])
+
+
+def product_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each product with the time span in which it was valid, written to ``products.history``.
+
+    :func:`martkit.operators.history.valid_at` looks up past states in it.
+    """
+    write_table(version_history(documents(spark, root), "_id", "last_modified_t"), COLLECTION, "history")
+    return read_written(spark, COLLECTION, "history")

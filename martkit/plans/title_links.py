@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.functions import match_text
+from martkit.functions import list_tokens, match_text
+from martkit.operators.influence import influence
 from martkit.operators.joins import keep_referenced
 from martkit.operators.reach import busiest, distances
 from martkit.sources.tables import Sources
@@ -48,3 +49,12 @@ def costar_distance(spark: SparkSession, root: str) -> DataFrame:
     """Steps over shared titles that separate every performer from the one with the most titles."""
     credits = Sources(spark, root)["title_principals"].where(F.col("category").isin(*PERFORMERS)).select("nconst", "tconst")
     return distances(credits, "nconst", "tconst", busiest(credits, "nconst", "tconst"))
+
+
+def person_influence(spark: SparkSession, root: str) -> DataFrame:
+    """Influence of each person: who stands behind the titles that other influential people are known for."""
+    s = Sources(spark, root)
+    credits = s["title_principals"].select(F.col("nconst").alias("member"), F.col("tconst").alias("group"))
+    known = s["name_basics"].select(F.col("nconst").alias("member"), F.explode(list_tokens("knownForTitles")).alias("group"))
+    people = s["name_basics"].select(F.col("nconst").alias("member")).unionByName(credits.select("member"))
+    return influence(people, known, credits).withColumnRenamed("member", "nconst")
