@@ -62,9 +62,17 @@ def give_back() -> None:
         trim(0)
 
 
+#: Called by tasks that read no tokens, to drop what a reused worker keeps for those that do.
+FORGET: list[Callable[[], None]] = []
+
+
 def in_batches(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
     """Map the rows of ``df`` through ``function``, an Arrow batch of bounded size at a time."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from martkit.llm import scratch  # the worker's own module, not the copy of it that came with the task
+
+        for forget in scratch.FORGET:
+            forget()
         for batch in small(batches):
             if batch.num_rows:
                 yield function(batch)

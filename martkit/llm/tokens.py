@@ -17,6 +17,7 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 from martkit.llm.bytetext import EXACT_BYTES, hash_spans, raw
+from martkit.llm.scratch import FORGET
 
 #: Distinct chunks a worker keeps before it starts its memory afresh.
 MEMORY = 2_000_000
@@ -25,6 +26,7 @@ _MARK, _LETTER = np.zeros(256, bool), np.zeros(256, bool)
 _MARK[list(b"!\"#$%&()*+,-./:;<=>?@[]^_`{}~")] = True
 _LETTER[65:91] = _LETTER[97:123] = True
 _encoders: dict[int, ChunkEncoder] = {}
+FORGET.append(_encoders.clear)
 
 
 def read_tokenizer(path: str) -> str:
