@@ -1,10 +1,11 @@
-"""Training documents that repeat benchmark items, found by seeds of a few words.
+"""Training documents that repeat benchmark items, found by spaced seeds.
 
-A seed is a hash of words side by side.  If four in five words of two passages agree,
-the differences cannot break all agreement into pieces shorter than a seed, so every
-overlap has one.  Seeds of benchmark items are looked up at every position of every
-document; each hit puts item and document side by side, and the overlap around it is
-verified word by word, allowing substitutions.
+A seed is a hash of a few words that stand at fixed distances; a mask ignores the words
+between them.  In a mask of stride s every s-th word counts.  Fewer than s changed words
+leave one of the s classes of places untouched, so each number of changes that an
+overlap may have gets the mask that it cannot break.  Seeds of benchmark items are looked
+up at every position of every document; each hit puts item and document side by side,
+and the overlap around it is verified word by word, allowing substitutions.
 
 Benchmark items go to the tasks in blocks of bounded size, so any number of them can
 be searched for.
@@ -19,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from martkit.llm.bytetext import mix, words
+from martkit.llm.bytetext import Words, mix, words
 from martkit.llm.scratch import small
 
 #: An overlap is long enough from this many words on, or if it is the whole item.
@@ -28,6 +29,8 @@ MIN_WORDS = 20
 ONE_IN = 5
 #: Characters of benchmark text in one block.
 BLOCK_CHARS = 8 << 20
+#: Pairs of words that are compared at a time.
+PAIRS_AT_ONCE = 1 << 21
 
 
 @dataclass
@@ -40,41 +43,49 @@ class Items:
     seed: np.ndarray
     place: np.ndarray
     coarse: np.ndarray
-    widths: list[int]
+    masks: list[tuple[int, int]]
 
 
-def _seeds(word: np.ndarray, width: int) -> np.ndarray:
-    """Hash of the ``width`` words from every position that has as many."""
-    n = max(0, len(word) - width + 1)
-    out = np.full(n, width, np.uint64)
-    for i in range(width):
-        out = out * np.uint64(0xD1342543DE82EF95) + word[i : i + n]
+def _seeds(word: np.ndarray, stride: int, weight: int) -> np.ndarray:
+    """Hash of ``weight`` words, each ``stride`` after the last, from every position that has as many."""
+    n = max(0, len(word) - stride * (weight - 1))
+    out = np.full(n, stride, np.uint64)
+    for i in range(weight):
+        out = out * np.uint64(0xD1342543DE82EF95) + word[i * stride : i * stride + n]
     return mix(out)
 
 
-def _sure_width(size: np.ndarray) -> np.ndarray:
-    """Words side by side that agree in any overlap with an item of ``size`` words."""
-    size = np.minimum(size, MIN_WORDS)
-    differ = size // ONE_IN
-    return -(-(size - differ) // (differ + 1))
+def masks(size: int) -> list[tuple[int, int]]:
+    """Stride and weight of the masks of which every overlap with an item of ``size`` words keeps one whole.
+
+    A longer overlap than twice the least length has a half that is an overlap too, so
+    only lengths below that need a mask.
+    """
+    least = min(size, MIN_WORDS)
+    longest = min(size, 2 * MIN_WORDS - 1)
+    changes = range(least // ONE_IN, longest // ONE_IN + 1)
+    return [(d + 1, max(least, ONE_IN * d) // (d + 1)) for d in changes] if size else []
 
 
 def prepare(ids: pa.Array, texts: pa.Array) -> Items:
     found = words(texts)
     text, seed, place = found.text_index(), [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-    width = _sure_width(np.diff(found.of))
-    widths = np.unique(width[width > 0]).tolist()
-    for w in widths:
-        own = _seeds(found.hash, w)
+    size = np.diff(found.of)
+    used = {n: masks(n) for n in np.unique(np.minimum(size, 2 * MIN_WORDS)).tolist()}
+    every = sorted({mask for own in used.values() for mask in own})
+    for mask in every:
+        stride, weight = mask
+        needs = np.isin(np.minimum(size, 2 * MIN_WORDS), [n for n, own in used.items() if mask in own])
+        own = _seeds(found.hash, stride, weight)
         at = np.arange(len(own))
-        within = (text[at] == text[at + w - 1]) & (width[text[at]] == w)
+        within = (text[at] == text[at + stride * (weight - 1)]) & needs[text[at]]
         seed.append(own[within])
         place.append(at[within])
     seed, place = np.concatenate(seed), np.concatenate(place)
     order = np.argsort(seed, kind="stable")
     coarse = np.zeros(1 << 22, bool)
     coarse[seed >> np.uint64(42)] = True
-    return Items(ids.cast(pa.int64()), found.hash, found.of, seed[order], place[order], coarse, widths)
+    return Items(ids.cast(pa.int64()), found.hash, found.of, seed[order], place[order], coarse, every)
 
 
 def _overlap(same: np.ndarray, least: int) -> tuple[int, int, int] | None:
@@ -96,6 +107,29 @@ def _overlap(same: np.ndarray, least: int) -> tuple[int, int, int] | None:
     return (start, end, int(same[start:end].sum())) if end - start >= least else None
 
 
+def _spread(count: np.ndarray) -> np.ndarray:
+    """0 .. n-1 for each n in ``count``, one after the other."""
+    return np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+
+
+def _enough_alike(found: Words, items: Items, cells: np.ndarray) -> np.ndarray:
+    """Those of the cells (text, item, shift) in which as many words agree as an overlap needs."""
+    text, item, shift = cells.T
+    low = np.maximum(items.of[item], found.of[text] - shift)
+    size = np.minimum(items.of[item + 1], found.of[text + 1] - shift) - low
+    least = np.minimum(MIN_WORDS, items.of[item + 1] - items.of[item])
+    keep = size >= least
+    cells, low, size, shift, need = cells[keep], low[keep], size[keep], shift[keep], (least - least // ONE_IN)[keep]
+    same = np.zeros(len(cells), np.int64)
+    part = np.cumsum(size) // PAIRS_AT_ONCE
+    for k in np.unique(part):
+        a, b = np.searchsorted(part, [k, k + 1])
+        at = np.repeat(low[a:b], size[a:b]) + _spread(size[a:b])
+        equal = items.word[at] == found.hash[at + np.repeat(shift[a:b], size[a:b])]
+        same[a:b] = np.add.reduceat(equal, np.cumsum(size[a:b]) - size[a:b], dtype=np.int64)
+    return cells[same >= need]
+
+
 def overlaps(texts: pa.Array, items: Items) -> list[tuple[int, int, int, int, int, int]]:
     """Verified overlaps: text, item, first word in the text and in the item, words, agreeing words.
 
@@ -105,17 +139,17 @@ def overlaps(texts: pa.Array, items: Items) -> list[tuple[int, int, int, int, in
     text = found.text_index()
     item_of = np.searchsorted(items.of, np.arange(len(items.word)), "right") - 1
     cells = [np.zeros((0, 3), np.int64)]
-    for width in items.widths:
-        seed = _seeds(found.hash, width)
+    for stride, weight in items.masks:
+        seed = _seeds(found.hash, stride, weight)
         at = np.flatnonzero(items.coarse[seed >> np.uint64(42)])
-        at = at[text[at] == text[at + width - 1]]
+        at = at[text[at] == text[at + stride * (weight - 1)]]
         low, high = (np.searchsorted(items.seed, seed[at], side) for side in ("left", "right"))
         count = high - low
         here = np.repeat(at, count)
-        there = items.place[np.repeat(low - (np.cumsum(count) - count), count) + np.arange(count.sum())]
+        there = items.place[np.repeat(low, count) + _spread(count)]
         cells.append(np.stack([text[here], item_of[there], here - there], 1))
     best = {}
-    for t, i, shift in np.unique(np.concatenate(cells), axis=0).tolist():
+    for t, i, shift in _enough_alike(found, items, np.unique(np.concatenate(cells), axis=0)).tolist():
         a = max(items.of[i], found.of[t] - shift)
         b = min(items.of[i + 1], found.of[t + 1] - shift)
         if run := _overlap(items.word[a:b] == found.hash[a + shift : b + shift], min(MIN_WORDS, items.of[i + 1] - items.of[i])):
@@ -160,9 +194,12 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     return found if found is not None else spark.createDataFrame([], schema)
 
 
-def without_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs``, all columns, without the documents that :func:`benchmark_overlaps` reports."""
-    for items in _blocks(benchmark):
+def without_overlaps(docs: DataFrame, benchmark: DataFrame, shortest: int = 1) -> DataFrame:
+    """``docs``, all columns, without the documents that :func:`benchmark_overlaps` reports.
+
+    Items of fewer than ``shortest`` words are not searched for: ordinary texts have them too.
+    """
+    for items in _blocks(benchmark.where(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")) >= shortest)):
         block = docs.sparkSession.sparkContext.broadcast(items)
 
         def clean(batches: Iterator[pa.RecordBatch], block=block) -> Iterator[pa.RecordBatch]:

@@ -7,6 +7,7 @@ import os
 import random
 import re
 import zlib
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -111,6 +112,7 @@ def test_benchmark_passages_are_found_with_substitutions(spark):
     assert set(got) == {1, 2} and got[1]["doc_word"] == 50 and got[1]["n_same"] == 40
     assert {r[0] for r in decontaminate.without_overlaps(docs, items).collect()} == {3, 4, 5}
     assert decontaminate.benchmark_overlaps(docs, items.limit(0)).count() == 0
+    assert decontaminate.without_overlaps(docs, items, shortest=1000).count() == docs.count()
 
 
 def test_passages_with_a_fifth_of_other_words_are_found_wherever_these_stand():
@@ -126,6 +128,42 @@ def test_passages_with_a_fifth_of_other_words_are_found_wherever_these_stand():
         assert not decontaminate.overlaps(pa.array(more), items)
 
 
+def _repeats(item, text):
+    """Whether some stretch of both, side by side, is long enough and differs in one word of five at most."""
+    least = min(20, len(item))
+    for shift in range(least - len(item), len(text) - least + 1):
+        same = [0 <= i + shift < len(text) and w == text[i + shift] for i, w in enumerate(item)]
+        inside = [i for i in range(len(item)) if 0 <= i + shift < len(text)]
+        for a in inside:
+            for b in range(a + least, inside[-1] + 2):
+                if 5 * (b - a - sum(same[a:b])) <= b - a:
+                    return True
+    return False
+
+
+def test_overlaps_equal_a_comparison_at_every_place():
+    rnd, found = random.Random(8), 0
+    for size in (1, 4, 6, 9, 13, 19, 20, 24, 25, 27, 33, 39, 45, 60):
+        item, texts = _words(size, size), []
+        for k in range(60):  # changes come scattered, or all in a row
+            n = min(size, size // 5 + rnd.choice([0, 0, 1, 2]))
+            at = rnd.randrange(size - n + 1)
+            changed = set(range(at, at + n)) if k % 2 else set(rnd.sample(range(size), n))
+            cut = rnd.choice([0, 0, size // 4])
+            texts.append(_words(k % 4, k) + ["other" if i in changed else w for i, w in enumerate(item)][cut:] + _words(k % 3, k))
+        items = decontaminate.prepare(pa.array([1]), pa.array([" ".join(item)]))
+        got = [row[0] for row in decontaminate.overlaps(pa.array(map(" ".join, texts)), items)]
+        assert got == [k for k, text in enumerate(texts) if _repeats(item, text)]
+        found += len(got)
+    assert 200 < found < 800
+
+
+def test_masks_ignore_words_and_outlast_every_allowed_change():
+    assert decontaminate.masks(20) == [(5, 4)] and decontaminate.masks(0) == []
+    for changed in combinations(range(20), 4):
+        assert any(not set(range(at, at + 16, 5)) & set(changed) for at in range(5))
+
+
 def test_tokens_files_and_packing_are_exact(spark, docs, scratch):
     odd = ["", " ", "a  b\n\nc's <|endoftext|> x", "é … 7,5!\tÜber  x", "word.Next,word 'tis"]
     for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
