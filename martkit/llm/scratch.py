@@ -66,8 +66,21 @@ def give_back() -> None:
 FORGET: list[Callable[[], None]] = []
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Let Spark send at most ``AT_ONCE`` bytes to Python at a time, from now on in this session.
+
+    By default it gathers 10,000 rows, which are very large buffers on both sides when rows
+    hold whole documents.  A session that has set a limit of its own keeps it.
+    """
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(name, None) is None:
+        spark.conf.set(name, f"{AT_ONCE}b")
+
+
 def in_batches(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
     """Map the rows of ``df`` through ``function``, an Arrow batch of bounded size at a time."""
+    limit_batches(df.sparkSession)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from martkit.llm import scratch  # the worker's own module, not the copy of it that came with the task
 
