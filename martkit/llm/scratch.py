@@ -111,24 +111,17 @@ def key_bits(keys: DataFrame) -> np.ndarray:
 
     Tasks look rows up in it before a shuffle, so that most rows without a partner in a
     following join stay out of it.  When keys fill the bitmap more rows pass; the join
-    still decides.
+    still decides.  Each task combines its own keys to pieces of the bitmap first.
     """
-    name = keys.columns[0]
-
-    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = np.zeros(BITS, bool)
-        for batch in batches:
-            for column in batch.columns:
-                if pa.types.is_binary(column.type):
-                    for part in column:
-                        bits |= np.unpackbits(np.frombuffer(part.as_py(), np.uint8)).astype(bool)
-                else:
-                    bits[column.to_numpy().view(np.uint64) >> np.uint64(40)] = True
-        yield pa.RecordBatch.from_arrays([pa.array([np.packbits(bits).tobytes()])], names=["bits"])
-
-    some = keys.select(name).coalesce(16).mapInArrow(collect, "bits binary").coalesce(1).mapInArrow(collect, "bits binary").toArrow()
-    return np.unpackbits(np.frombuffer(some["bits"][0].as_py(), np.uint8)).astype(bool) if len(some) else np.zeros(BITS, bool)
+    bit = F.shiftrightunsigned(F.col(keys.columns[0]), 40)
+    piece = keys.dropna().groupBy(F.shiftright(bit, 15).alias("piece")).agg(F.bitmap_construct_agg(bit.bitwiseAND((1 << 15) - 1)).alias("bits"))
+    out = np.zeros((BITS >> 15, 1 << 12), np.uint8)
+    for row in piece.collect():
+        out[row["piece"]] = np.frombuffer(row["bits"], np.uint8)
+    return out.ravel()
 
 
 def has_bit(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    return bits[keys.view(np.uint64) >> np.uint64(40)]
+    """Whether each key's bit is set in a bitmap of :func:`key_bits`."""
+    bit = keys.view(np.uint64) >> np.uint64(40)
+    return (bits[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1

@@ -16,6 +16,7 @@ from tokenizers import Tokenizer
 
 from martkit.llm import decontaminate, language, language_model, line_dedup, metric_search, ngram_join, packing, token_files, toxicity
 from martkit.llm.chat import chat_digests, format_chats, text_messages
+from martkit.llm.scratch import has_bit, key_bits
 from martkit.llm.tokens import read_tokenizer, same_as_whole
 
 DOCS = "doc_id long, text string, root string"
@@ -158,6 +159,13 @@ def test_overlaps_equal_a_comparison_at_every_place():
     assert 200 < found < 800
 
 
+def test_bitmaps_know_their_keys(spark):
+    keys = np.random.default_rng(1).integers(-(1 << 63), 1 << 63, 3000)
+    bits = key_bits(spark.createDataFrame([(int(k),) for k in keys[:1500]] + [(None,)], "k long"))
+    found = has_bit(bits, keys)
+    assert found[:1500].all() and found[1500:].sum() < 10 and not has_bit(key_bits(spark.createDataFrame([], "k long")), keys).any()
+
+
 def test_masks_ignore_words_and_outlast_every_allowed_change():
     assert decontaminate.masks(20) == [(5, 4)] and decontaminate.masks(0) == []
     for changed in combinations(range(20), 4):
