@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martkit.sources.scratch import stored
+from martkit.sources.scratch import discard, stored
 
 
 def linked_groups(links: DataFrame) -> DataFrame:
@@ -27,6 +27,9 @@ def linked_groups(links: DataFrame) -> DataFrame:
         heard = stored(heard.groupBy("member").agg(F.min("first").alias("near")), "heard")
         jump = heard.select(F.col("member").alias("near"), F.col("near").alias("far"))
         found = stored(heard.join(jump, "near").select("member", F.least("near", "far").alias("first")), "groups")
-        if found.join(first, ["member", "first"], "left_anti").isEmpty():
+        settled = found.join(first, ["member", "first"], "left_anti").isEmpty()
+        discard(heard, first)
+        if settled:
+            discard(links)
             return found
         first = found

@@ -263,3 +263,22 @@ def test_word_order_is_learned_from_documents_without_id_too(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean").coalesce(1)
     got = language_model.log_likelihood(docs, docs).groupBy().sum("score", "base_score").first()
     assert got[0] > 0.9 * got[1], got[0] / got[1]
+
+
+def test_every_line_with_four_of_five_words_in_place_counts_as_repeated(spark):
+    random, rows, far = np.random.default_rng(5), [], []
+    for i, size in enumerate([4, *range(5, 51)] * 2):
+        line, edits = _words(size, 1000 + i), size // 5
+        changed = list(line)
+        for at in random.choice(size, edits, replace=False):
+            changed[at] = f"new{i}x{at}"
+        if size == 4:
+            changed = line[:2] + [f"more{i}"] + line[2:]
+        rows += [(2 * i, " ".join(line)), (2 * i + 1, " ".join(changed))]
+        keep = size - edits - 1
+        far.append((1000 + i, " ".join(line[:keep] + [f"far{i}x{k}" for k in range(size - keep)])) if size > 4 else (1000 + i, f"alone{i}"))
+    got = {r["doc_id"]: r["n_removed"] for r in line_dedup.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {k: k % 2 for k, _ in rows}
+    lines = [r for r in rows if r[0] % 2 == 0] + far
+    got = line_dedup.without_repeated_lines(spark.createDataFrame(lines, "doc_id long, text string")).collect()
+    assert not any(r["n_removed"] for r in got)
