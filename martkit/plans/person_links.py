@@ -7,28 +7,28 @@ from pyspark.sql import functions as F
 
 from martkit.functions import match_text
 from martkit.operators.groups import linked_groups
-from martkit.sources.scratch import stored
+from martkit.sources.scratch import discard, stored
 from martkit.sources.tables import Sources
 
 
-def _spellings(words: Column) -> Column:
-    """What a name (its words in order) has in common with every name that is one character away.
+def _spellings(word: Column) -> Column:
+    """What a word has in common with every word that is one character away.
 
-    Structs of text, ``plain`` and ``shorter``.  Two names agree in a text, one side as
-    ``plain`` and the other as ``shorter``, just if they are equal or one word differs by one
+    Structs of text, ``plain`` and ``shorter``.  Two words agree in a text, one side as
+    ``plain`` and the other as ``shorter``, just if they are equal or differ by one
     character replaced, added or left out.
     """
-    def of_word(word: Column, at: Column) -> Column:
-        # the other words keep their order whatever this one is, so they are compared as they stand
-        rest = F.array_join(F.filter(words, lambda _, i: i != at), " ")
+    def spelling(text: Column, plain: bool, shorter: bool) -> Column:
+        return F.struct(text.alias("text"), F.lit(plain).alias("plain"), F.lit(shorter).alias("shorter"))
+    places = F.sequence(F.lit(1), F.length(word))
+    without = F.transform(places, lambda p: F.concat(F.substring(word, F.lit(1), p - 1), F.substring(word, p + 1, F.length(word))))
+    replaced = F.transform(places, lambda p: F.concat(F.substring(word, F.lit(1), p - 1), F.lit("?"), F.substring(word, p + 1, F.length(word))))
+    return F.array_distinct(F.concat(F.array(spelling(word, True, False)), F.transform(without, lambda t: spelling(t, False, True)), F.transform(replaced, lambda t: spelling(t, True, True))))
 
-        def spelling(text: Column, plain: bool, shorter: bool) -> Column:
-            return F.struct(F.concat_ws("|", rest, text).alias("text"), F.lit(plain).alias("plain"), F.lit(shorter).alias("shorter"))
-        places = F.sequence(F.lit(1), F.length(word))
-        without = F.transform(places, lambda p: F.concat(F.substring(word, F.lit(1), p - 1), F.substring(word, p + 1, F.length(word))))
-        replaced = F.transform(places, lambda p: F.concat(F.substring(word, F.lit(1), p - 1), F.lit("?"), F.substring(word, p + 1, F.length(word))))
-        return F.concat(F.array(spelling(word, True, False)), F.transform(without, lambda t: spelling(t, False, True)), F.transform(replaced, lambda t: spelling(t, True, True)))
-    return F.array_distinct(F.flatten(F.transform(words, of_word)))
+
+def _each_word(words: Column) -> Column:
+    """Each word of a name beside the others, which keep their order whatever this one is."""
+    return F.transform(words, lambda word, at: F.struct(word.alias("word"), F.array_join(F.filter(words, lambda _, i: i != at), " ").alias("rest")))
 
 
 def link_people(records: DataFrame) -> DataFrame:
@@ -50,10 +50,12 @@ def link_people(records: DataFrame) -> DataFrame:
     several = names.where("first <> last").select(F.struct(alike).alias("name"), "first")
     same = credits.select(F.struct(alike).alias("name"), "id").join(several, "name").select(F.col("id").alias("a"), F.col("first").alias("b"))
 
-    # a name that nobody else in the title comes near to has spellings of its own only
-    spelt = names.select("title", "year", "first", F.explode(_spellings(F.col("words"))).alias("s")).select("title", "year", "first", "s.*")
-    spelt = spelt.withColumn("text", F.xxhash64("text"))
-    group, year = Window.partitionBy("title", "text"), Window.partitionBy("title", "text", "year")
+    # names that match have all words but one in common; most names share so much with nobody in the title
+    parts = names.select("title", "year", "first", F.explode(_each_word(F.col("words"))).alias("part"))
+    parts = parts.select(F.xxhash64("title", "part.rest").alias("others"), "year", "first", "part.word")
+    parts = parts.withColumn("sharing", F.count("*").over(Window.partitionBy("others"))).where("sharing > 1")
+    spelt = parts.select("others", "year", "first", F.explode(_spellings(F.col("word"))).alias("s")).select("others", "year", "first", "s.*")
+    group, year = Window.partitionBy("others", "text"), Window.partitionBy("others", "text", "year")
 
     def smallest(side: str, among: Window, when: Column) -> Column:
         return F.min(F.when(F.col(side) & when, F.col("first"))).over(among)
@@ -65,6 +67,7 @@ def link_people(records: DataFrame) -> DataFrame:
     near = spelt.select(F.col("first").alias("a"), F.array(*matches).alias("matches")).select("a", F.explode("matches").alias("b"))
 
     groups = linked_groups(same.unionByName(near.where("a <> b")))
+    discard(credits, names)
     found = stored(records.select("id").distinct().join(groups.withColumnRenamed("member", "id"), "id", "left").select("id", F.coalesce("first", "id").alias("person_id")), "people")
     sizes = found.groupBy("person_id").agg(F.count("*").alias("records"))
     return found.join(sizes, "person_id").select(F.col("id").alias("record_id"), "person_id", "records")

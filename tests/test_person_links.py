@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import os
 import random
 from collections import Counter
 from itertools import combinations
 
 import pytest
 
+from martkit.config import checkpoint_root
 from martkit.functions import match_text
 from martkit.operators.groups import linked_groups
 from martkit.plans.person_links import link_people, person_record_links
@@ -89,3 +91,14 @@ def test_long_chains_are_one_group(spark):
     links = [(f"k{a:02}", f"k{b:02}") for a, b in zip(order, order[1:])] + [("x", "y"), ("y", "x"), ("z", "z"), (None, "x")]
     found = {tuple(r) for r in linked_groups(spark.createDataFrame(links, "a STRING, b STRING")).collect()}
     assert found == {(f"k{i:02}", "k00") for i in order} | {("x", "x"), ("y", "x")}
+
+
+def test_linking_keeps_only_the_tables_that_are_still_read(spark):
+    def tables():
+        root = checkpoint_root(spark).removeprefix("file:") + "/work"
+        return {name.rsplit("-", 1)[0] + name[-32:] for name in os.listdir(root)} if os.path.isdir(root) else set()
+    before = tables()
+    rows = [("a", "Ann Lee", 1950, ["t"]), ("b", "Anne Lee", None, ["t"]), ("c", "Bo Ray", 1950, ["t"])]
+    found = link_people(spark.createDataFrame(rows, RECORD))
+    assert {name[:-32] for name in tables() - before} == {"groups", "people"}
+    assert {tuple(r) for r in found.collect()} == {("a", "a", 2), ("b", "a", 2), ("c", "c", 1)}
