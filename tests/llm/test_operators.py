@@ -64,6 +64,40 @@ def test_similar_documents_equal_brute_force(spark, docs):
     assert sum(100 <= (r[0] or 0) < 200 for r in kept.collect()) == 1
 
 
+def test_large_clusters_are_dealt_once_and_found_whole(spark, monkeypatch):
+    """Made-up texts: one long chain of near copies and two groups that only resemble it, in blocks of 20 sets."""
+    rnd = random.Random(5)
+    base = [f"w{i}" for i in range(120)]
+    texts = []
+    for group in range(3):
+        words = base[: 120 - 20 * group] + [f"g{group}-{i}" for i in range(20 * group)]
+        for copy in range((300, 30, 5)[group]):
+            at = rnd.randrange(len(words))
+            texts.append(" ".join([*words[:at], f"x{group}-{copy}", *words[at + 1 :]]))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    sets = [{tuple(t.split()[i : i + 4]) for i in range(117)} for t in texts]
+    root = list(range(len(texts)))
+    for i, a in enumerate(sets):
+        for j in range(i):
+            if 100 * len(a & sets[j]) >= 85 * len(a | sets[j]) and root[i] != root[j]:
+                low, high = sorted((root[i], root[j]))
+                root = [low if r == high else r for r in root]
+    dealt = []
+    in_blocks = ngram_join._in_blocks
+
+    def counted(rows, columns, edges):
+        if "shingles" in columns:
+            dealt.append(rows.count())
+        return in_blocks(rows, columns, edges)
+
+    monkeypatch.setattr(ngram_join, "BLOCK_DOCS", 20)
+    monkeypatch.setattr(ngram_join, "PIVOTS", 4)
+    monkeypatch.setattr(ngram_join, "_in_blocks", counted)
+    found = {r.doc_id: r.component_id for r in ngram_join.similar_documents(docs, 4, 0.85).collect()}
+    assert found == dict(enumerate(root)) and len(set(root)) >= 3
+    assert sum(dealt) < 3 * len(texts)  # every block with every other would take 18 copies of each
+
+
 def test_repeated_lines_keep_their_first_occurrence(spark):
     line = "this same line of many words stands in more than one of the documents here"
     rows = [(1, f"alpha beta gamma delta one\n{line}"), (2, f"{line}\nquite another text of its own"), (3, line), (4, "Of.\nOf."), (5, None), (6, "")]
