@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martkit.sources.scratch import stored
+from martkit.operators.numbering import number_rows
+from martkit.sources.scratch import discard, stored
 
 #: Largest relative change of any member's influence in the last round.
 SETTLED = 1e-5
@@ -21,23 +22,39 @@ def influence(members: DataFrame, backs: DataFrame, belongs: DataFrame, passed:
     without anyone in them do not count.  Returned: member and influence.
 
     Every round sums what arrives at a group before it is handed on, so neither a member of
-    many groups nor a large group is ever paired with others.
+    many groups nor a large group is ever paired with others.  The links stay where they are
+    while rounds go on; only numbers for members and groups travel.
     """
     belongs = stored(belongs.select("member", "group").dropna().distinct(), "belongs")
-    groups = belongs.groupBy("group").agg((1 / F.count("*")).alias("part"))
-    backs = backs.select("member", "group").dropna().distinct().join(groups, "group")
-    backs = stored(backs.join(backs.groupBy("member").agg((1 / F.count("*")).alias("share")), "member").select("member", "group", (F.col("share") * F.col("part")).alias("weight")), "backs")
-    members = members.select("member").dropna().distinct().join(backs.select("member").distinct().withColumn("gives", F.lit(True)), "member", "left")
-    members = stored(members.select("member", F.coalesce("gives", F.lit(False)).alias("gives")), "members")
-    count = members.count()
-    state = members.withColumn("influence", F.lit(1 / max(1, count)))
-    change, given = 1.0, members.where("gives").count() / max(1, count)
+    sizes = belongs.groupBy("group").agg((1 / F.count("*")).alias("part"))
+    groups = stored(number_rows(sizes, "group", name="to"), "groups")
+    names = stored(number_rows(members.select("member").dropna().distinct(), "member", name="id"), "members")
+    backs = backs.select("member", "group").dropna().distinct().join(groups, "group").join(names, "member").select("id", "to", "part")
+    backs = stored(backs, "backs")
+    gives = backs.groupBy("id").agg((1 / F.count("*")).alias("share"))
+    inside = belongs.join(groups, "group").join(names, "member").select("to", "id")
+    backs, inside = _kept_by(backs, "id"), _kept_by(inside, "to")
+
+    count = names.count()
+    even = F.lit(1 / max(1, count))
+    state = stored(names.select("id").join(gives, "id", "left").select("id", "share", even.alias("influence"), even.alias("before")), "influence")
+    change, given = 1.0, state.where("share is not null").count() / max(1, count)
     while change > SETTLED:
-        arrived = backs.join(state, "member").groupBy("group").agg(F.sum(F.col("weight") * F.col("influence")).alias("each"))
-        handed = belongs.join(arrived, "group").groupBy("member").agg(F.sum("each").alias("handed"))
+        # single precision is far finer than SETTLED, and halves what travels
+        passes = (F.col("influence") * F.col("share") * F.col("part")).cast("float")
+        arrived = backs.join(state, "id").groupBy("to").agg(F.sum(passes).cast("float").alias("each"))
+        handed = inside.join(arrived, "to").groupBy("id").agg(F.sum("each").alias("handed"))
         new = passed * F.coalesce("handed", F.lit(0.0)) + (1 - passed * given) / max(1, count)
-        state = stored(state.join(handed, "member", "left").select("member", "gives", new.alias("influence"), F.col("influence").alias("before")), "influence")
-        change, given = state.agg(F.max(F.abs(F.col("before") / F.col("influence") - 1)), F.sum(F.when(F.col("gives"), F.col("influence")))).first()
+        after = stored(state.join(handed, "id", "left").select("id", "share", new.alias("influence"), F.col("influence").alias("before")), "influence")
+        discard(state)
+        state = after
+        change, given = state.agg(F.max(F.abs(F.col("before") / F.col("influence") - 1)), F.sum(F.when(F.col("share").isNotNull(), F.col("influence")))).first()
         change, given = change or 0.0, given or 0.0
-        state = state.drop("before")
-    return state.select("member", "influence")
+    for links in (backs, inside):
+        links.unpersist()
+    return state.join(names, "id").select("member", "influence")
+
+
+def _kept_by(links: DataFrame, key: str) -> DataFrame:
+    """``links`` dealt by ``key`` once and kept by the executors, so that joins by it don't move them again."""
+    return links.repartition(int(links.sparkSession.conf.get("spark.sql.shuffle.partitions")), key).persist()

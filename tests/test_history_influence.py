@@ -6,9 +6,10 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from martkit.operators.history import valid_at, version_history
-from martkit.operators.influence import influence
+from martkit.operators.influence import _kept_by, influence
 from martkit.plans import products
 from martkit.plans.sql import load
 from tests.compare import assert_same
@@ -57,3 +58,15 @@ def test_influence_without_links_is_equal(spark):
     people = spark.createDataFrame([("a",), ("b",), (None,)], "member STRING")
     assert [r.influence for r in influence(people, none, none).collect()] == pytest.approx([0.5, 0.5])
     assert influence(people.where("false"), none, none).collect() == []
+
+
+def test_links_stay_where_they_are(spark):
+    links = _kept_by(spark.range(2000).selectExpr("id % 90 AS id", "id AS to"), "id")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = links.withColumn("before", F.spark_partition_id()).join(spark.range(80), "id").withColumn("after", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+        links.unpersist()
+    assert len(joined) == 1780 and len({r.after for r in joined}) > 1 and all(r.before == r.after for r in joined)
