@@ -40,9 +40,8 @@ def influence(members: DataFrame, backs: DataFrame, belongs: DataFrame, passed:
     state = stored(names.select("id").join(gives, "id", "left").select("id", "share", even.alias("influence"), even.alias("before")), "influence")
     change, given = 1.0, state.where("share is not null").count() / max(1, count)
     while change > SETTLED:
-        # single precision is far finer than SETTLED, and halves what travels
-        passes = (F.col("influence") * F.col("share") * F.col("part")).cast("float")
-        arrived = backs.join(state, "id").groupBy("to").agg(F.sum(passes).cast("float").alias("each"))
+        passes = F.col("influence") * F.col("share") * F.col("part")
+        arrived = backs.join(state, "id").groupBy("to").agg(F.sum(passes).alias("each"))
         handed = inside.join(arrived, "to").groupBy("id").agg(F.sum("each").alias("handed"))
         new = passed * F.coalesce("handed", F.lit(0.0)) + (1 - passed * given) / max(1, count)
         after = stored(state.join(handed, "id", "left").select("id", "share", new.alias("influence"), F.col("influence").alias("before")), "influence")
