@@ -316,3 +316,24 @@ def test_every_line_with_four_of_five_words_in_place_counts_as_repeated(spark):
     lines = [r for r in rows if r[0] % 2 == 0] + far
     got = line_dedup.without_repeated_lines(spark.createDataFrame(lines, "doc_id long, text string")).collect()
     assert not any(r["n_removed"] for r in got)
+
+
+def test_similar_lines_share_a_telling_run_and_unlike_ones_do_not():
+    def telling(*lines):
+        found, first, text, _ = line_dedup._lines(pa.array(lines))
+        run, line = line_dedup._telling(found, first, np.arange(len(text)))
+        return [set(run[line == k].tolist()) for k in range(len(lines))]
+
+    rnd = random.Random(5)
+    for size in [*range(5, 30), 60] * 20:
+        line = [rnd.choice("abcdefgh") * rnd.randint(1, 4) for _ in range(size)]
+        other = list(line)
+        for _ in range(size // 5):  # a change, a removal or an addition
+            at, kind = rnd.randrange(len(other)), rnd.randrange(3)
+            other[at : at + (kind < 2)] = [] if kind == 1 else ["new"]
+        if size // 5 <= max(len(line), len(other)) // 5:
+            one, two = telling(" ".join(line), " ".join(other))
+            assert one & two, (line, other)
+    # these share pairs of words, but no run of three
+    one, two = telling("of the x to a y the old z a new q old man", "of the old man to a new day")
+    assert not one & two
