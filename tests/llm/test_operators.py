@@ -337,3 +337,21 @@ def test_similar_lines_share_a_telling_run_and_unlike_ones_do_not():
     # these share pairs of words, but no run of three
     one, two = telling("of the x to a y the old z a new q old man", "of the old man to a new day")
     assert not one & two
+
+
+def test_runs_are_dealt_over_passes_and_bins_keep_the_lines_that_share_one():
+    draw = np.random.default_rng(4)
+    run = draw.integers(0, 1 << 63, 6000, np.uint64)[draw.integers(0, 6000, 9000)] * np.uint64(2)
+    key = draw.integers(0, 2000, 9000).astype(np.int64)
+    lines_of, groups, rows = {}, {}, []
+    for r, k in zip(run.tolist(), key.tolist()):
+        lines_of.setdefault(r, set()).add(k)
+    for turn in range(line_dedup.BIN_PASSES):
+        table = pa.Table.from_batches([line_dedup._binned(run[part], key[part], 8, turn) for part in (slice(0, 4000), slice(4000, None))])
+        rows.append(sum(len(x) // 8 for x in table["runs"].to_pylist()))
+        for own in set(table["bin"].to_pylist()):
+            for group, k in zip(*line_dedup._shared(table.filter(pa.compute.equal(table["bin"], own))).to_pydict().values()):
+                groups.setdefault(group, set()).add(k)
+    assert sum(rows) == len(run) and max(rows) < 0.6 * len(run)
+    assert set(map(frozenset, groups.values())) == {frozenset(x) for x in lines_of.values() if len(x) > 1}
+    assert len(groups) == len(set(map(frozenset, groups.values())))
