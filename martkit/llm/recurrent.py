@@ -18,9 +18,18 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * np.tanh(0.5 * x) + 0.5
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(-1, keepdims=True)
-    return x - np.log(np.exp(x).sum(-1, keepdims=True))
+def _log_chance(x: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Log of the softmax of each row at the chosen place; ``x`` is overwritten."""
+    x -= x.max(-1, keepdims=True)
+    out = x[np.arange(len(x)), chosen]
+    return out - np.log(np.exp(x, out=x).sum(-1))
+
+
+def _softmax(x: np.ndarray) -> np.ndarray:
+    """Softmax of each row, in place."""
+    x -= x.max(-1, keepdims=True)
+    x -= np.log(np.exp(x).sum(-1, keepdims=True))
+    return np.exp(x, out=x)
 
 
 class Network:
@@ -50,12 +59,16 @@ class Network:
         edge = self.full * CLASS_WORDS
         return np.where(word < edge, word // CLASS_WORDS, word - edge + self.full)
 
-    def _groups(self, klass: np.ndarray):
-        """Positions of the words of each class that has a softmax."""
+    def _within(self, states: np.ndarray, klass: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[tuple[int, slice]]]:
+        """Scores of the words of its class, for each word that has such; their positions, by class; and each class's part of these."""
         order = np.argsort(klass, kind="stable")
         edges = np.searchsorted(klass[order], np.arange(self.full + 1))
-        for c in np.flatnonzero(np.diff(edges)):
-            yield c, order[edges[c] : edges[c + 1]]
+        at = order[: edges[-1]]
+        parts = [(c, slice(edges[c], edges[c + 1])) for c in np.flatnonzero(np.diff(edges))]
+        scores, states = self.weights["word_bias"][klass[at]], states[at]
+        for c, part in parts:
+            scores[part] += states[part] @ self.weights["words"][c]
+        return scores, at, parts
 
     def run(self, read: np.ndarray, state: np.ndarray, keep: list | None = None) -> tuple[np.ndarray, np.ndarray]:
         """States after each of the words ``read`` (steps by texts), and the last one."""
@@ -75,9 +88,9 @@ class Network:
     def log_probability(self, states: np.ndarray, word: np.ndarray) -> np.ndarray:
         """Natural log of each word's probability, or of its class's where that is all there is."""
         w, klass = self.weights, self._classes(word)
-        out = _log_softmax(states @ w["classes"] + w["class_bias"])[np.arange(len(word)), klass]
-        for c, at in self._groups(klass):
-            out[at] += _log_softmax(states[at] @ w["words"][c] + w["word_bias"][c])[np.arange(len(at)), word[at] % CLASS_WORDS]
+        out = _log_chance(states @ w["classes"] + w["class_bias"], klass)
+        scores, at, _ = self._within(states, klass)
+        out[at] += _log_chance(scores, word[at] % CLASS_WORDS)
         return out
 
     def slopes(self, read: np.ndarray, word: np.ndarray, state: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray]:
@@ -86,30 +99,44 @@ class Network:
         states, last = self.run(read, state, kept)
         flat, target = states.reshape(-1, h), word.ravel()
         klass = self._classes(target)
-        wrong = np.exp(_log_softmax(flat @ w["classes"] + w["class_bias"]))
+        wrong = _softmax(flat @ w["classes"] + w["class_bias"])
         wrong[np.arange(len(target)), klass] -= 1
         wrong /= len(target)
         g = {k: np.zeros_like(v) for k, v in w.items() if k in ("words", "word_bias", "turn", "read")}
         g["classes"], g["class_bias"] = flat.T @ wrong, wrong.sum(0)
         back = wrong @ w["classes"].T
-        for c, at in self._groups(klass):
-            off = np.exp(_log_softmax(flat[at] @ w["words"][c] + w["word_bias"][c]))
-            off[np.arange(len(at)), target[at] % CLASS_WORDS] -= 1
-            off /= len(target)
-            g["words"][c], g["word_bias"][c] = flat[at].T @ off, off.sum(0)
-            back[at] += off @ w["words"][c].T
+        scores, at, parts = self._within(flat, klass)
+        off, sorted_states = _softmax(scores), flat[at]
+        off[np.arange(len(at)), target[at] % CLASS_WORDS] -= 1
+        off /= len(target)
+        more = np.empty_like(sorted_states)
+        for c, part in parts:
+            g["words"][c], g["word_bias"][c] = sorted_states[part].T @ off[part], off[part].sum(0)
+            more[part] = off[part] @ w["words"][c].T
+        back[at] += more
         back = back.reshape(states.shape)
         into = np.empty((*read.shape, 3 * h), np.float32)
+        turn = np.empty((len(state), 3 * h), np.float32)
         carried = np.zeros_like(state)
         for t in reversed(range(len(read))):
             before, r, z, n, a = kept[t]
-            d = back[t] + carried
-            dn = d * (1 - z) * (1 - n * n)
-            dr, dz = dn * a * r * (1 - r), d * (before - n) * z * (1 - z)
-            into[t] = np.concatenate([dr, dz, dn], 1)
-            turn = np.concatenate([dr, dz, dn * r], 1)
+            d, rest = back[t] + carried, 1 - z
+            dn = d * rest
+            dn *= 1 - n * n
+            dr = dn * a
+            dr *= r
+            dr *= 1 - r
+            dz = before - n
+            dz *= d
+            dz *= z
+            dz *= rest
+            into[t, :, :h], into[t, :, h : 2 * h], into[t, :, 2 * h :] = dr, dz, dn
+            turn[:, : 2 * h] = into[t, :, : 2 * h]
+            np.multiply(dn, r, out=turn[:, 2 * h :])
             g["turn"] += before.T @ turn
-            carried = d * z + turn @ w["turn"].T
+            d *= z
+            d += turn @ w["turn"].T
+            carried = d
         order = np.argsort(read.ravel(), kind="stable")
         seen, first = np.unique(read.ravel()[order], return_index=True)
         g["read"][seen] = np.add.reduceat(into.reshape(-1, 3 * h)[order], first, axis=0)
@@ -134,9 +161,19 @@ class Network:
             g, state = self.slopes(read[at : at + steps], word[at : at + steps], state)
             state = state * (word[min(at + steps, length) - 1] != 0)[:, None]
             for name, slope in g.items():
-                mean[name] += 0.1 * (slope - mean[name])
-                square[name] += 0.01 * (slope * slope - square[name])
-                self.weights[name] -= rate * (mean[name] / (1 - 0.9**k)) / (np.sqrt(square[name] / (1 - 0.99**k)) + 1e-6)
+                step = slope - mean[name]
+                step *= 0.1
+                mean[name] += step
+                slope *= slope
+                slope -= square[name]
+                slope *= 0.01
+                square[name] += slope
+                size = np.sqrt(np.divide(square[name], 1 - 0.99**k, out=slope), out=slope)
+                size += 1e-6
+                np.divide(mean[name], 1 - 0.9**k, out=step)
+                step *= rate
+                step /= size
+                self.weights[name] -= step
 
     def score(self, words: np.ndarray, ends: np.ndarray, together: int = 1024, steps: int = 32) -> np.ndarray:
         """Log probability of each whole document, the state carried from window to window.
